@@ -66,7 +66,7 @@ class Replay:
 
     @cached_property
     def envelopes(self) -> DataFrame:
-        return env_ops.parse_envelopes(self.decoded, keep=("arrived_at", "topic_partition", "topic_offset"))
+        return env_ops.parse_envelopes(self.decoded, keep=("arrived_at", "topic_partition", "topic_offset", "n_bytes"))
 
     @cached_property
     def envelopes_all_copies(self) -> DataFrame:

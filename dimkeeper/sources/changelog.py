@@ -80,6 +80,7 @@ def decoded_messages(changes: DataFrame, distinct: bool = True) -> DataFrame:
     out = changes.where(F.col("value").isNotNull()).select(
         "seq", "topic_partition", "topic_offset", "arrived_at",
         decode_utf8(F.col("value")).alias("text"),
+        F.octet_length("value").alias("n_bytes"),
     )
     return out.dropDuplicates(["seq"]) if distinct else out
 
