@@ -40,9 +40,27 @@ _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
 
 
+# Marks a number that was quoted, so it can be told apart from a string:
+# after parsing, a marked top-level value is the number's text, and inside
+# nested JSON text a marked string is turned back into the bare number.
+NUMBER_MARK = "\x01"
+# The mark as written into the JSON text (an escape, since raw control
+# characters are not allowed in JSON strings), in regex-replacement syntax.
+_MARK_ESCAPE_REPLACEMENT = "\\\\u0001"
+_MARKED_IN_JSON = r'"\\u0001(-?[0-9][0-9.eE+-]*)"'
+
+
 def quote_numbers(text: Column) -> Column:
-    """Wrap every non-integer number outside strings in double quotes."""
-    return F.regexp_replace(text, NUMBER_LITERAL, '$1"$2"')
+    """Wrap every non-integer number outside strings in double quotes, marked."""
+    return F.regexp_replace(text, NUMBER_LITERAL, '$1"' + _MARK_ESCAPE_REPLACEMENT + '$2"')
+
+
+def unmark(value: Column) -> Column:
+    """The written text of a parsed value whose numbers were quoted."""
+    nested = value.startswith("{") | value.startswith("[")
+    return (F.when(value.startswith(NUMBER_MARK), F.substring(value, 2, 2 ** 31 - 1))
+            .when(nested & value.contains("\\u0001"), F.regexp_replace(value, _MARKED_IN_JSON, "$1"))
+            .otherwise(value))
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -85,7 +103,8 @@ def parse_text_map(text: Column) -> Column:
     objects and arrays come back as compact JSON text; JSON null stays null;
     a repeated name keeps its last value.
     """
-    return dedupe_map_last_wins(F.from_json(quote_numbers(text), _TEXT_MAP, JSON_OPTIONS))
+    parsed = dedupe_map_last_wins(F.from_json(quote_numbers(text), _TEXT_MAP, JSON_OPTIONS))
+    return F.transform_values(parsed, lambda k, v: unmark(v))
 
 
 def json_kinds(text: Column) -> Column:

@@ -27,7 +27,7 @@ def strict_decimal(text: Column, precision: int, scale: int) -> Column:
     """Plain decimal text that fits ``DECIMAL(precision, scale)`` without rounding."""
     unsigned = F.regexp_replace(text, r"^-", "")
     int_digits = F.length(F.regexp_replace(F.split(unsigned, r"\.", 2).getItem(0), r"^0+", ""))
-    frac = F.coalesce(F.split(unsigned, r"\.", 2).getItem(1), F.lit(""))
+    frac = F.coalesce(F.get(F.split(unsigned, r"\.", 2), 1), F.lit(""))
     frac_digits = F.length(F.regexp_replace(frac, r"0+$", ""))
     fits = text.rlike(_PLAIN_DECIMAL) & (int_digits <= precision - scale) & (frac_digits <= scale)
     return F.when(fits, text.try_cast(f"decimal({precision},{scale})"))

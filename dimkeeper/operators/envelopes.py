@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimkeeper.functions.json import parse_object, parse_text_map, quote_numbers
+from dimkeeper.functions.json import parse_object, parse_text_map, quote_numbers, unmark
 
 # The change types the loader applies, compared case-sensitively.
 ADMITTED_TYPES = ["insert", "update", "delete", "bootstrap-insert"]
@@ -48,7 +48,7 @@ def parse_envelopes(decoded: DataFrame, keep: tuple[str, ...] = ("arrived_at",))
         F.col("env.database").alias("database"),
         F.col("env.table").alias("table_name"),
         F.col("env.type").alias("type"),
-        F.timestamp_seconds(F.col("env.ts").try_cast("decimal(20,6)")).alias("commit_ts"),
+        F.timestamp_seconds(unmark(F.col("env.ts")).try_cast("decimal(20,6)")).alias("commit_ts"),
         data_text.alias("data_text"),
         parse_text_map(data_text).alias("data"),
         parse_text_map(F.col("env.old")).alias("old"),

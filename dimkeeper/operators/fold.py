@@ -50,13 +50,14 @@ def base_events(cells: DataFrame) -> DataFrame:
 
 def latest_per_cell(events: DataFrame) -> DataFrame:
     """Per (table, row, column) the newest write; per row the newest delete
-    marker.  Adds ``tomb``, the row's last delete seq (SEQ_MIN if none)."""
+    marker.  Adds ``tomb``, the row's last delete seq (null if none), and
+    ``last_change``, the seq of the row's newest event."""
     reduced = (events.groupBy("sink_table", "row_key", "qualifier")
                .agg(F.max(F.struct(seq_or_min(F.col("seq")).alias("s"), F.col("value").alias("v"))).alias("w")))
     row = Window.partitionBy("sink_table", "row_key")
     return reduced.select(
         "sink_table", "row_key", "qualifier", F.col("w.v").alias("value"), F.col("w.s").alias("s"),
-        F.coalesce(F.max(F.when(F.col("qualifier").isNull(), F.col("w.s"))).over(row), F.lit(SEQ_MIN)).alias("tomb"),
+        F.max(F.when(F.col("qualifier").isNull(), F.col("w.s"))).over(row).alias("tomb"),
         F.max("w.s").over(row).alias("last_change"),
     )
 
@@ -72,10 +73,11 @@ def fold_cells(events: DataFrame, live_sinks: DataFrame, keep_tombstones: bool =
     ``keep_tombstones`` the row's last delete is kept as a ``qualifier``-null
     row, which an incremental store needs to discard late, older writes.
     """
-    sinks = broadcast_if_small(live_sinks.select("sink_table", seq_or_min(F.col("last_cut")).alias("cut")))
-    alive = events.join(sinks, "sink_table").where(seq_or_min(F.col("seq")) > F.col("cut")).drop("cut")
+    sinks = broadcast_if_small(live_sinks.select("sink_table", F.col("last_cut").alias("cut")))
+    alive = (events.join(sinks, "sink_table")
+             .where(F.col("cut").isNull() | (seq_or_min(F.col("seq")) > F.col("cut"))).drop("cut"))
     latest = latest_per_cell(alive)
-    keep = F.col("qualifier").isNotNull() & (F.col("s") > F.col("tomb"))
+    keep = F.col("qualifier").isNotNull() & (F.col("tomb").isNull() | (F.col("s") > F.col("tomb")))
     if keep_tombstones:
         keep = keep | (F.col("qualifier").isNull() & (F.col("s") > F.lit(SEQ_MIN)))
     return latest.where(keep).select(
@@ -96,7 +98,7 @@ def upsert_deltas(events: DataFrame, cuts: DataFrame) -> DataFrame:
     with_cuts = latest.join(table_cuts, "sink_table", "left")
     table_cut = F.array_max(F.filter(F.coalesce(F.col("cuts"), F.array().cast("array<bigint>")),
                                      lambda c: c < F.col("last_change")))
-    cut = F.greatest(F.col("tomb"), F.coalesce(table_cut, F.lit(SEQ_MIN)))
+    cut = F.greatest(F.coalesce(F.col("tomb"), F.lit(SEQ_MIN)), F.coalesce(table_cut, F.lit(SEQ_MIN)))
     marked = with_cuts.withColumn("cut", cut)
     entry = F.when(F.col("qualifier").isNotNull() & (F.col("s") > F.col("cut")), F.struct("qualifier", "value"))
     return (marked.groupBy("sink_table", "row_key")

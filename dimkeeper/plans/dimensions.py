@@ -146,7 +146,7 @@ def emptied_by_rules(spark: SparkSession, folder: str, database: str = DEFAULT_D
         F.max(F.when(~F.col("is_delete"), seq_or_min(F.col("seq")))).alias("last_put"),
         F.max(F.when(F.col("is_delete"), F.col("seq"))).alias("last_delete"))
     held = (per_key.where(F.col("last_put").isNotNull()
-                          & (F.col("last_put") > F.coalesce(F.col("last_delete"), F.lit(SEQ_MIN))))
+                          & (F.col("last_delete").isNull() | (F.col("last_put") > F.col("last_delete"))))
             .groupBy("sink_table", "cut").agg(F.count(F.lit(1)).alias("rows_lost")))
     lost = r.lifecycle.where(F.col("action").isin("drop", "recreate") & F.col("seq").isNotNull()).select(
         "seq", "op", "sink_table")
