@@ -96,6 +96,12 @@ def dedupe_map_last_wins(m: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(F.map_from_entries(kept))
 
 
+def text_map_values(m: Column) -> Column:
+    """Finish a map parsed from number-quoted JSON: last value of a repeated
+    key, numbers back to their written text."""
+    return F.transform_values(dedupe_map_last_wins(m), lambda k, v: unmark(v))
+
+
 def parse_text_map(text: Column) -> Column:
     """A JSON object as a map from field name to text; null if not an object.
 
@@ -103,8 +109,7 @@ def parse_text_map(text: Column) -> Column:
     objects and arrays come back as compact JSON text; JSON null stays null;
     a repeated name keeps its last value.
     """
-    parsed = dedupe_map_last_wins(F.from_json(quote_numbers(text), _TEXT_MAP, JSON_OPTIONS))
-    return F.transform_values(parsed, lambda k, v: unmark(v))
+    return text_map_values(F.from_json(quote_numbers(text), _TEXT_MAP, JSON_OPTIONS))
 
 
 def json_kinds(text: Column) -> Column:

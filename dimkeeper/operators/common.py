@@ -36,3 +36,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def in_range(seq: Column, from_seq: Column, to_seq: Column) -> Column:
     """``from_seq < seq < to_seq`` with null bounds open."""
     return ((from_seq.isNull() | (from_seq < seq)) & (to_seq.isNull() | (seq < to_seq)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer
+    partitions than the cluster has (a few large unsplittable files).
+
+    Parsing JSON is CPU-bound, so one shuffle of the raw rows pays for itself
+    then; inputs that already split finely are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -8,6 +8,7 @@ package select from these; the store jobs write them.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,10 +19,29 @@ from dimkeeper.operators import envelopes as env_ops
 from dimkeeper.operators import rules as rule_ops
 from dimkeeper.operators.fold import base_events, cell_events, fold_cells
 from dimkeeper.operators.routing import route_changes, with_sink_state
+from dimkeeper.session import work_root
 from dimkeeper.sources import changelog, rules as rule_src, store
 
 DEFAULT_DATABASE = "shop"
 
+# Materialized intermediates, shared by the queries of one session over the
+# same inputs.  Keyed by session, inputs, options and step name.
+_STAGED: dict[tuple, DataFrame] = {}
+
+
+def _input_signature(folder: str) -> tuple:
+    """Identifies the inputs by their files' sizes and modification times, so
+    a changed input is staged again."""
+    out = []
+    for name in ("db_changes", "rule_changes", "rule_snapshot", "dim_cells"):
+        path = f"{folder.rstrip('/')}/{name}.parquet"
+        try:
+            st = os.stat(path)
+            out.append((name, st.st_size, st.st_mtime_ns))
+        except OSError:
+            out.append((name, None, None))
+    return tuple(out)
+
 
 @dataclass
 class Replay:
@@ -38,6 +58,23 @@ class Replay:
     seq_below: int | None = None
     from_empty: bool = False
 
+    def _stage(self, name: str, build) -> DataFrame:
+        """Build a step once per session and inputs, and checkpoint it.
+
+        Checkpointing writes the step to the session's checkpoint folder (a
+        shared folder on a cluster) and cuts the lineage: later plans read it
+        instead of re-parsing JSON, and the optimizer cannot copy the parse
+        into every filter and projection that uses its columns.
+        """
+        work_root(self.spark)
+        key = (id(self.spark), self.folder, _input_signature(self.folder), self.database, self.seq_below,
+               self.from_empty, name)
+        staged = _STAGED.get(key)
+        if staged is None:
+            staged = build().checkpoint(eager=True)
+            _STAGED[key] = staged
+        return staged
+
     # -- inputs ---------------------------------------------------------------
     def _bounded(self, df: DataFrame) -> DataFrame:
         return df if self.seq_below is None else df.where(F.col("seq") < F.lit(self.seq_below))
@@ -66,13 +103,9 @@ class Replay:
 
     @cached_property
     def envelopes(self) -> DataFrame:
-        return env_ops.parse_envelopes(self.decoded, keep=("arrived_at", "topic_partition", "topic_offset", "n_bytes"))
-
-    @cached_property
-    def envelopes_all_copies(self) -> DataFrame:
-        """Envelopes of every delivered copy; the fold is idempotent, so it needs
-        no shuffle to remove redelivered copies."""
-        return env_ops.parse_envelopes(changelog.decoded_messages(self.raw_changes, distinct=False))
+        """Parsed distinct messages, materialized once."""
+        return self._stage("envelopes", lambda: env_ops.parse_envelopes(
+            self.decoded, keep=("arrived_at", "topic_partition", "topic_offset", "n_bytes")))
 
     def admitted_from(self, envelopes: DataFrame) -> DataFrame:
         return env_ops.admitted_changes(envelopes, self.database)
@@ -112,13 +145,15 @@ class Replay:
         return route_changes(changes, self.validity, how=how, only=only, keep=keep)
 
     @cached_property
-    def routed(self) -> DataFrame:
-        """One row per routed distinct seq (see the routing operator)."""
-        return self.route(self.admitted, keep=("arrived_at", "data", "table_name"))
+    def routed_with_state(self) -> DataFrame:
+        """Routed distinct changes with ``sink_exists``, materialized once."""
+        return self._stage("routed", lambda: with_sink_state(
+            self.route(self.admitted, keep=("arrived_at", "data", "table_name", "old")), self.sink_ranges))
 
     @cached_property
-    def routed_with_state(self) -> DataFrame:
-        return with_sink_state(self.routed, self.sink_ranges)
+    def routed(self) -> DataFrame:
+        """One row per routed distinct seq (see the routing operator)."""
+        return self.routed_with_state.drop("sink_exists")
 
     # -- outcomes -------------------------------------------------------------
     @cached_property
@@ -131,14 +166,17 @@ class Replay:
                             keep=("text", "is_object", "data_ok", "_admitted", "database", "table_name", "type",
                                   "arrived_at"))
         marked = with_sink_state(routed, self.sink_ranges)
-        outcome = (F.when(~F.col("is_object"), F.lit("malformed"))
+        return self._stage("outcomes", lambda: marked.withColumn("outcome", self._outcome()).drop("_admitted"))
+
+    @staticmethod
+    def _outcome() -> Column:
+        return (F.when(~F.col("is_object"), F.lit("malformed"))
                    .when(~F.col("data_ok"), F.lit("bad_payload"))
                    .when(~F.col("_admitted"), F.lit("filtered"))
                    .when(F.col("sink_table").isNull(), F.lit("unrouted"))
                    .when(F.col("row_key").isNull(), F.lit("missing_row_key"))
                    .when(~F.col("sink_exists"), F.lit("no_sink"))
                    .otherwise(F.lit("applied")))
-        return marked.withColumn("outcome", outcome).drop("_admitted")
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -147,10 +185,6 @@ class Replay:
                 .select("seq", F.col("outcome").alias("reason"), F.col("text").alias("value")))
 
     # -- fold -----------------------------------------------------------------
-    def applied_from(self, envelopes: DataFrame) -> DataFrame:
-        routed = with_sink_state(self.route(self.admitted_from(envelopes)), self.sink_ranges)
-        return routed.where(F.col("row_key").isNotNull() & F.col("sink_exists"))
-
     @cached_property
     def applied(self) -> DataFrame:
         """Routed changes with a row key whose table exists at their seq."""
@@ -167,8 +201,8 @@ class Replay:
     def final_cells(self) -> DataFrame:
         """``sink_table, row_key, qualifier, value, seq`` after the whole log
         (``seq`` is the write that set the cell, null if it predates the log)."""
-        events = base_events(self.base_cells).unionByName(cell_events(self.applied_from(self.envelopes_all_copies)))
-        return fold_cells(events, self.live_sinks)
+        return self._stage("final_cells", lambda: fold_cells(
+            base_events(self.base_cells).unionByName(cell_events(self.applied)), self.live_sinks))
 
     def seq_at(self, timestamp: str) -> int | None:
         """First seq of the log arriving at or after ``timestamp`` (UTC)."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimkeeper.functions.text import decode_utf8
+from dimkeeper.operators.common import spread
 from dimkeeper.sources.tables import read_table, table_path
 
 CHANGELOG_SCHEMA = T.StructType([
@@ -77,7 +78,7 @@ def decoded_messages(changes: DataFrame, distinct: bool = True) -> DataFrame:
     The copy is dropped after decoding on the narrow columns only, so the shuffle
     carries each message once.
     """
-    out = changes.where(F.col("value").isNotNull()).select(
+    out = spread(changes.where(F.col("value").isNotNull())).select(
         "seq", "topic_partition", "topic_offset", "arrived_at",
         decode_utf8(F.col("value")).alias("text"),
         F.octet_length("value").alias("n_bytes"),

@@ -29,6 +29,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,8 +172,14 @@ class DimensionStore:
         cuts = rule_ops.sink_cuts(lifecycle)
         live = rule_ops.sinks_at_end(ranges, cuts).cache()
 
-        env = parse_envelopes(decoded_messages(changes, distinct=False), keep=()).withColumn(
-            "_admitted", admission(self.database))
+        # The batch is parsed once and staged as Parquet: later steps read the
+        # parsed columns instead of re-running the JSON parse in every filter
+        # and projection, and the lineage back to the raw log is cut.
+        staged_path = self._part(batch_id, "staged")
+        (parse_envelopes(decoded_messages(changes, distinct=False), keep=())
+         .select("seq", "text", "is_object", "data_ok", "database", "table_name", "type", "data")
+         .write.mode("overwrite").parquet(staged_path))
+        env = spark.read.parquet(staged_path).withColumn("_admitted", admission(self.database))
         routed = with_sink_state(route_changes(env, validity, how="left", only=F.col("_admitted"),
                                                keep=("text", "is_object", "data_ok", "_admitted")), ranges)
         outcome = (F.when(~F.col("is_object"), F.lit("malformed"))
@@ -182,14 +189,10 @@ class DimensionStore:
                    .when(F.col("row_key").isNull(), F.lit("missing_row_key"))
                    .when(~F.col("sink_exists"), F.lit("no_sink"))
                    .otherwise(F.lit("applied")))
-        classified = routed.withColumn("outcome", outcome).where(F.col("outcome") != "filtered").where(
-            F.col("outcome") != "unrouted")
-        # The batch's classified changes are written once and read twice
-        # (rejects and cells); writing cuts the lineage back to the raw log.
-        staged_path = self._part(batch_id, "staged")
-        (classified.select("seq", "sink_table", "row_key", "op_type", "cols", "outcome", "text")
-         .write.mode("overwrite").parquet(staged_path))
-        staged = spark.read.parquet(staged_path)
+        staged = (routed.withColumn("outcome", outcome)
+                  .where(~F.col("outcome").isin("filtered", "unrouted"))
+                  .select("seq", "sink_table", "row_key", "op_type", "cols", "outcome", "text")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
 
         rejects = (staged.where(F.col("outcome").isin(REJECT_REASONS))
                    .select("seq", F.col("outcome").alias("reason"), F.col("text").alias("value"))
@@ -252,7 +255,7 @@ class DimensionStore:
         (spark.createDataFrame(catalog, "sink_table string, family string, data_batch bigint, n_rows bigint, "
                                         "n_cells bigint")
          .coalesce(1).write.mode("overwrite").parquet(self._part(batch_id, "catalog")))
-        for df in (new_images, images, validity, lifecycle, ranges, live):
+        for df in (new_images, images, validity, lifecycle, ranges, live, staged):
             df.unpersist()
         return BatchResult(batch_id, touched, rejects.count())
 

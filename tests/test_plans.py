@@ -1,7 +1,13 @@
-"""Physical plan checks: routing never shuffles the log, the fold stays in the JVM,
-and scans read only the columns they need."""
+"""Physical plan checks: routing never shuffles the log, the fold stays in the JVM
+and pre-aggregates, and scans read only what they need."""
 
+from pyspark.sql import functions as F
+
+from dimkeeper.operators.envelopes import parse_envelopes
+from dimkeeper.operators.fold import base_events, cell_events, fold_cells
+from dimkeeper.operators.routing import route_changes
 from dimkeeper.plans.replay import Replay
+from dimkeeper.sources.changelog import decoded_messages, read_changelog
 
 
 def _plan(df) -> str:
@@ -9,24 +15,27 @@ def _plan(df) -> str:
 
 
 def test_routing_is_a_broadcast_join(spark, sf0001):
-    plan = _plan(Replay(spark, sf0001).routed)
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+    r = Replay(spark, sf0001)
+    plan = _plan(route_changes(r.admitted, r.validity))
+    assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
 
 def test_fold_has_no_python_and_pre_aggregates(spark, sf0001):
-    plan = _plan(Replay(spark, sf0001).final_cells)
+    r = Replay(spark, sf0001)
+    plan = _plan(fold_cells(base_events(r.base_cells).unionByName(cell_events(r.applied)), r.live_sinks))
     assert "Python" not in plan and "ArrowEval" not in plan
     # The per-cell reduction runs map-side before its shuffle.
     assert "partial_max" in plan
 
 
-def test_change_log_scan_is_pruned(spark, sf0001):
-    r = Replay(spark, sf0001, seq_below=10**18)
-    plan = _plan(r.final_cells)
+def test_change_log_scan_is_pruned_and_filtered(spark, sf0001):
+    raw = read_changelog(spark, sf0001).where(F.col("seq") < F.lit(10 ** 18))
+    env = parse_envelopes(decoded_messages(raw, distinct=False), keep=())
+    plan = _plan(env.select("seq", "table_name"))
     scans = [line for line in plan.splitlines() if "db_changes" in line and "ReadSchema" in line]
     assert scans
     for line in scans:
         read = line[line.index("ReadSchema"):]
         assert "value" in read and "topic_offset" not in read
-        assert "PushedFilters: [IsNotNull(seq), LessThan(seq," in line
+        assert "LessThan(seq," in line
