@@ -48,3 +48,11 @@ def test_from_empty_store(spark, sf0001):
     store = DimensionStore(spark, new_work_dir(spark, "test-empty"))
     replay_into_store(spark, sf0001, store, from_empty=True, bounds=_bounds(spark, sf0001, 2))
     assert _cells(store.cells()) == model.cells(model.replay(sf0001, from_empty=True))
+
+
+def test_merging_a_day_equals_the_state_at_the_next_day(spark, sf0001):
+    from dimkeeper.plans import dimensions, store_jobs
+    merged = _cells(store_jobs.dim_merge_day(spark, sf0001, "2026-03-05"))
+    bound = store_jobs.first_seq_at(spark, sf0001, "2026-03-06 00:00:00")
+    assert merged == _cells(dimensions.dim_as_of(spark, sf0001, seq_bound=bound))
+    assert merged == model.cells(model.replay(sf0001, seq_below=bound))
