@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkeeper.operators.common import broadcast_if_small
+
+from .components import keep
 from .text_arrays import Texts, mix, texts_of
 
 #: Positions that count (1) and that may differ (0). One of these fits any stretch of MIN_WORDS
@@ -168,6 +171,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that hold a benchmark item. Equal texts share their fate; null texts stay."""
+    texts = documents.select(F.sha2("text", 256).alias("doc_id"), "text")
+    leaked = keep(benchmark_leaks(texts, benchmark).select(F.col("doc_id").alias("_digest")).distinct())
+    return documents.join(broadcast_if_small(leaked), F.sha2(documents["text"], 256) == F.col("_digest"), "left_anti")
+
+
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in every document."""
     read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")

@@ -136,9 +136,9 @@ def fit(rows: DataFrame) -> Model:
 
 
 def measured(documents: DataFrame) -> DataFrame:
-    """``(doc_id, x)`` with the measures of each text."""
-    one = documents.select("doc_id", text_statistics(F.col("text")).alias("s")).select("doc_id", "s.*")
-    return one.select("doc_id", F.array(*[F.expr(m).cast("double") for m in MEASURES]).alias("x"))
+    """``(row, doc_id, x)``: each row whole, its id, and the measures of its text. A null text counts as empty."""
+    one = documents.select(F.struct("*").alias("row"), text_statistics(F.col("text")).alias("s")).select("row", "s.*")
+    return one.select("row", "row.doc_id", F.array(*[F.expr(m).cast("double") for m in MEASURES]).alias("x"))
 
 
 def fold(doc_id: Column) -> Column:
@@ -163,9 +163,16 @@ def score(x: Column, model: Model) -> Column:
     return score_of(x)
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` that score LEAST_SCORE or more under a model fitted to those with a label."""
+    rows = measured(documents)
+    model = fit_documents(rows.select("doc_id", "x"), labels)
+    return rows.where(score(F.col("x"), model) >= LEAST_SCORE).select("row.*")
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether its label was held out."""
-    rows = keep(measured(spark.read.parquet(f"{folder}/documents.parquet")))
+    rows = keep(measured(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "x"))
     model = fit_documents(rows, spark.read.parquet(f"{folder}/labels.parquet"))
     scored = rows.select("doc_id", (fold(F.col("doc_id")) == 2).alias("held_out"), score(F.col("x"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))

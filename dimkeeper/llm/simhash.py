@@ -153,6 +153,10 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["node", "other"])
 
 
+def _hex(print_: Column) -> Column:
+    return F.lower(F.lpad(F.hex(print_), 16, "0"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every document.
 
@@ -170,7 +174,22 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, doc_id:
     own = distinct.join(linked.join(firsts, "root").select("print", "component_id"), "print", "left")
     own = own.select("print", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(own, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", _hex(F.col("print")).alias("fingerprint"), "component_id")
+
+
+def first_of_each_group(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Of rows equal in id and fingerprint one stays. In a group without any id, one row of each
+    fingerprint does.
+    """
+    groups = near_duplicate_groups(documents, shingle_words)
+    without = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    first = groups.groupBy("component_id", without).agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.fingerprint").alias("_print"))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", _hex(fingerprint(F.col("text"), shingle_words)).alias("print"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
+    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
