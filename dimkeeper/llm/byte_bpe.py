@@ -16,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 #: Pieces whose ids a Python worker remembers; further pieces are encoded each time.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
+#: Pieces encoded in one call.
+CALL_PIECES = 4_000
 
 #: A blank between two characters that aren't white space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -59,8 +62,11 @@ class Codec:
         """The ids of each text, as the bytes of 32-bit integers."""
         cut = [self._pieces(text) for text in texts]
         new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        own = dict(zip(new, (np.array(e.ids, np.int32).tobytes()
-                             for e in self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
+        own = {}
+        for at in range(0, len(new), CALL_PIECES):
+            pieces = new[at : at + CALL_PIECES]
+            encoded = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
+            own |= zip(pieces, (np.array(e.ids, np.int32).tobytes() for e in encoded), strict=True)
         if own:
             for piece in new[: max(0, REMEMBERED_PIECES - len(self.known))]:
                 if len(piece) <= 40:
@@ -69,6 +75,9 @@ class Codec:
             return [b"".join([own[p] if p in own else known[p] for p in pieces]) for pieces in cut]
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
         if not text:
@@ -88,8 +97,8 @@ def _lists(values: np.ndarray, lengths: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def _groups(column: pa.Array, most: int = 1 << 21):
-    """Texts of a column in groups of a few million characters."""
+def _groups(column: pa.Array, most: int = 1 << 19):
+    """Texts of a column in groups of some hundred thousand characters."""
     group, size = [], 0
     for value in column:
         text = value.as_py() or ""
@@ -138,10 +147,10 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     @arrow_udf("binary")
     def bytes_of(column: pa.Array) -> pa.Array:
-        table = codec(tokenizer_file).token_bytes.__getitem__
+        own = codec(tokenizer_file)
         offsets, values = column.offsets.to_numpy(), column.values
         rows = zip(offsets[:-1], offsets[1:], strict=True)
-        return pa.array([b"".join(map(table, values[a:b].to_numpy().tolist())) for a, b in rows], pa.binary())
+        return pa.array([own.decode(values[a:b].to_numpy()) for a, b in rows], pa.binary())
 
     return bytes_of(F.coalesce(ids, F.array().cast("array<int>")))
 
@@ -156,6 +165,23 @@ def decode_text(ids: Column, tokenizer_file: str) -> Column:
     return text_of(decode(ids, tokenizer_file))
 
 
+def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
+    """Struct of ``token_ids`` and ``decoded``, the bytes that these ids give back, from one pass."""
+    kind = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
+
+    @arrow_udf(kind)
+    def both_of(column: pa.Array) -> pa.Array:
+        own, ids, decoded = codec(tokenizer_file), [], []
+        for group in _groups(column):
+            parts = own.encode(group)
+            ids += parts
+            decoded += [own.decode(np.frombuffer(part, np.int32)) for part in parts]
+        lists = _lists(np.frombuffer(b"".join(ids), np.int32), [len(part) // 4 for part in ids])
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
+
+    return both_of(text)
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -166,8 +192,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, text: str = "tex
 
     Columns of these names are replaced; null texts have no tokens and decode to no bytes.
     """
-    encoded = documents.withColumn("token_ids", encode(F.col(text), tokenizer_file))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), tokenizer_file))
+    both = documents.withColumn("_both", encode_and_decode(F.col(text), tokenizer_file))
+    return both.withColumns({name: F.col(f"_both.{name}") for name in ("token_ids", "decoded")}).drop("_both")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled together up to this many bytes; a longer text is handled alone.
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
