@@ -22,9 +22,11 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 DAMPING = 0.85
 ROUNDS = 20
 TOLERANCE = 1e-4
-#: A host is blocked from this much distrust on, if that is also more than its trust. One is
-#: the distrust of a host whose pages the rules all block.
-LEAST_DISTRUST = 0.5
+#: Hosts with more than this share of their pages under one verdict of the rules pass it on.
+SEED_SHARE = 0.5
+#: A host is blocked from this much distrust on, if that is also more than its trust. A blocked
+#: host starts with one, and keeps 0.15 if it passes the rest on along links.
+LEAST_DISTRUST = 0.1
 
 _LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -102,9 +104,9 @@ def judge_hosts(ruled: DataFrame, links: DataFrame) -> DataFrame:
     """``(host, trust, distrust, host_verdict)`` from the shares of a host's pages that rules allow or block."""
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
     hosts = keep(ruled.where("host <> ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")))
-    trust = spread(links, hosts.where("allowed > 0").select("host", F.col("allowed").alias("score")))
+    trust = spread(links, hosts.where(F.col("allowed") > SEED_SHARE).select("host", F.col("allowed").alias("score")))
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    distrust = spread(back, hosts.where("blocked > 0").select("host", F.col("blocked").alias("score")))
+    distrust = spread(back, hosts.where(F.col("blocked") > SEED_SHARE).select("host", F.col("blocked").alias("score")))
     scored = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
               .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").fillna(0.0, ["trust", "distrust"]))
     bad = (F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") > F.col("trust"))
