@@ -107,9 +107,14 @@ def parse_text_map(text: Column) -> Column:
 
     Strings are unquoted; other literals keep their written form; nested
     objects and arrays come back as compact JSON text; JSON null stays null;
-    a repeated name keeps its last value.
+    a repeated name keeps its last value. Text after the object makes it null,
+    by the same wrapper as in :func:`parse_object`.
     """
-    return text_map_values(F.from_json(quote_numbers(text), _TEXT_MAP, JSON_OPTIONS))
+    wrapped = F.concat(F.lit("["), quote_numbers(text), F.lit("," + _END_OBJECT + "]"))
+    parsed = F.from_json(wrapped, T.ArrayType(_TEXT_MAP), JSON_OPTIONS)
+    first, last = parsed.getItem(0), parsed.getItem(1)
+    ok = (F.size(parsed) == 2) & (last.getItem(_END_FIELD) == "1") & first.getItem(_END_FIELD).isNull()
+    return text_map_values(F.when(ok, first))
 
 
 def json_kinds(text: Column) -> Column:

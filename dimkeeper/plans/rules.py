@@ -78,7 +78,7 @@ def rule_lint(spark: SparkSession, folder: str) -> DataFrame:
     """
     v = Replay(spark, folder).validity.where("has_rule")
     items = raw_items(F.col("sink_columns"))
-    blanks = F.filter(items, lambda x: (x != "") & (F.trim(x) != x))
+    blanks = F.filter(items, lambda x: (x != "") & x.rlike(r"^\s|\s$"))
     dups = F.filter(F.array_distinct(items),
                     lambda x: F.size(F.filter(items, lambda y: y == x)) > 1)
     per_version = v.select(

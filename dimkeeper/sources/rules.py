@@ -53,6 +53,14 @@ def read_rule_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return bind_rule_columns(read_table(spark, folder, "rule_snapshot")).withColumn("op", F.lit("r"))
 
 
+def jdbc_options(url: str, query: str, properties: dict | None = None) -> dict:
+    """Reader options for a SELECT. Spark only partitions a read of a table, so a partitioned one names the
+    query as a derived table."""
+    properties = dict(properties or {})
+    source = {"dbtable": f"({query}) rules"} if "partitionColumn" in properties else {"query": query}
+    return {"url": url, **source, **properties}
+
+
 def read_rule_snapshot_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
     """The preload straight from the configuration database with any SELECT.
 
@@ -60,9 +68,7 @@ def read_rule_snapshot_jdbc(spark: SparkSession, url: str, query: str, propertie
     pass ``partitionColumn``, ``lowerBound``, ``upperBound`` and
     ``numPartitions`` in ``properties``.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
+    reader = spark.read.format("jdbc").options(**jdbc_options(url, query, properties))
     return bind_rule_columns(reader.load()).withColumn("op", F.lit("r"))
 
 

@@ -223,7 +223,10 @@ class DimensionStore:
         folded = fold_cells(stored.unionByName(events), live.join(F.broadcast(touched_df), "sink_table", "left_semi"),
                             keep_tombstones=True)
         cells_path = self._part(batch_id, "cells")
-        (folded.repartition("sink_table").write.mode("overwrite").partitionBy("sink_table").parquet(cells_path))
+        # Rows of a table are dealt out by key, so that no single task writes a large table.
+        buckets = self.spark.sparkContext.defaultParallelism
+        bucket = F.pmod(F.xxhash64("row_key"), F.lit(buckets))
+        (folded.repartition("sink_table", bucket).write.mode("overwrite").partitionBy("sink_table").parquet(cells_path))
         if after_cells_written is not None:
             after_cells_written(batch_id)
 
@@ -255,9 +258,10 @@ class DimensionStore:
         (spark.createDataFrame(catalog, "sink_table string, family string, data_batch bigint, n_rows bigint, "
                                         "n_cells bigint")
          .coalesce(1).write.mode("overwrite").parquet(self._part(batch_id, "catalog")))
+        n_rejects = rejects.count()
         for df in (new_images, images, validity, lifecycle, ranges, live, staged):
             df.unpersist()
-        return BatchResult(batch_id, touched, rejects.count())
+        return BatchResult(batch_id, touched, n_rejects)
 
     def _exists(self, path: str) -> bool:
         local = _local(path)

@@ -10,6 +10,7 @@ from dimkeeper.functions.json import json_kinds, parse_object, parse_text_map, q
 from dimkeeper.functions.text import decode_utf8, invalid_utf8_count
 from dimkeeper.functions.typed import strict_decimal
 from dimkeeper.operators.envelopes import ENVELOPE_SCHEMA, admission, parse_envelopes
+from dimkeeper.sources.rules import jdbc_options
 
 BYTES = [b"ok", b"a\xffb", b"\xe6\x97", b"\xe6\x97x", b"\xf0\x9f\x98", b"\xc0\xaf", b"\xed\xa0\x80",
          b"\xf4\x90\x80\x80", b"\x80\x80", b"\xef\xbf\xbd", b"\xe0\x80\xaf", b"\xef\xbf\xbd\xff"]
@@ -80,3 +81,16 @@ def test_strict_decimal(spark):
     got = [r.d for r in df.select(strict_decimal(F.col("v"), 38, 2).alias("d")).collect()]
     assert [None if g is None else str(g) for g in got] == [
         "1.50", None, "12345678901234567890.10", None, "1.50", "-3.00", None, None, None]
+
+
+def test_text_after_a_payload_object_is_refused(spark):
+    texts = ['{"id":1.50,"a":"x"}', '{"id":1} junk', "[1]", "5", "", None, "{}", '{"id":1}{"id":2}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.coalesce(1).select(parse_text_map(df["t"])).collect()]
+    assert got == [{"id": "1.50", "a": "x"}, None, None, None, None, None, {}, None]
+
+
+def test_partitioned_rule_query_is_read_as_a_table():
+    options = jdbc_options("jdbc:x", "select 1", {"partitionColumn": "id"})
+    assert "query" not in options and options["dbtable"] == "(select 1) rules"
+    assert jdbc_options("jdbc:x", "select 1")["query"] == "select 1"
