@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkeeper.functions.lists import column_items
 from dimkeeper.functions.typed import strict_date, strict_decimal, strict_int, strict_long, strict_timestamp
 from dimkeeper.operators.common import SEQ_MIN, broadcast_if_small, seq_or_min
+from dimkeeper.operators.fold import CELL_COLUMNS, base_events, cell_events, fold_cells
 from dimkeeper.operators.ordered import with_neighbour
+from dimkeeper.operators.versions import LOOK_UP, row_states, row_versions
+from dimkeeper.operators.routing import route_changes
+from dimkeeper.operators.rules import rule_state_final
 from dimkeeper.plans.replay import DEFAULT_DATABASE, Replay
+from dimkeeper.sources.rules import RULE_FIELDS
 from dimkeeper.sources.store import read_dim_cells
 
 CELLS = ["sink_table", "row_key", "qualifier", "value"]
@@ -222,3 +228,58 @@ def bootstrap_reconciliation(spark: SparkSession, folder: str, database: str = D
               .when(F.col("store_value") != F.col("bootstrap_value"), F.lit("different")))
     return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
         "sink_table", "row_key", "qualifier", "status", "store_value", "bootstrap_value")
+
+
+def _row_events(r: Replay) -> DataFrame:
+    """Stored rows, then every applied change, as events on whole rows."""
+    stored = (r.base_cells.groupBy("sink_table", "row_key", "qualifier").agg(F.max("value").alias("value"))
+              .groupBy("sink_table", "row_key")
+              .agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cols")))
+    return stored.select("sink_table", "row_key", F.lit(SEQ_MIN).cast("bigint").alias("seq"),
+                         F.lit("stored").alias("op_type"), "cols", F.lit(None).cast("string").alias("note")).unionByName(
+        r.applied.select("sink_table", "row_key", "seq", "op_type", "cols", F.lit(None).cast("string").alias("note")))
+
+
+def dim_row_versions(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Every version of each dimension row with the seq range in which it held, for point-in-time joins.
+
+    Rows stored before the log start with ``valid_from`` null; ``valid_to`` is null if the version lasts.
+    """
+    r = Replay(spark, folder, database=database)
+    versions = row_versions(_row_events(r), r.cuts)
+    return versions.withColumn("valid_from", F.when(F.col("valid_from") > SEQ_MIN, F.col("valid_from")))
+
+
+def order_lines_with_sku_as_of(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Each new order line with the name and price its product had when the line arrived.
+
+    Lines are read in one ordered scan with the changes of the products. A join on the product would pair every
+    line of a popular product with all of its versions.
+    """
+    r = Replay(spark, folder, database=database)
+    used = F.array(F.lit("sku_name"), F.lit("price"), F.lit("id"))
+    products = _row_events(r).where(F.col("sink_table") == "dim_sku_info").withColumn(
+        "cols", F.map_filter("cols", lambda k, v: F.array_contains(used, k)))
+    lines = r.envelopes.where((F.col("database") == database) & (F.col("table_name") == "order_detail")
+                              & (F.col("type") == "insert") & F.col("data_ok")).select(
+        F.lit("dim_sku_info").alias("sink_table"), F.try_element_at("data", F.lit("sku_id")).alias("row_key"), "seq",
+        F.lit(LOOK_UP).alias("op_type"), F.lit(None).cast("map<string,string>").alias("cols"),
+        F.try_element_at("data", F.lit("order_id")).alias("note"))
+    seen = row_states(products.unionByName(lines), r.cuts).where(F.col("op_type") == LOOK_UP)
+    return seen.select("seq", F.col("note").alias("order_id"), F.col("row_key").alias("sku_id"),
+                       F.try_element_at("cols", F.lit("sku_name")).alias("sku_name"),
+                       F.try_element_at("cols", F.lit("price")).alias("price"))
+
+
+def restored_cells(r: Replay) -> DataFrame:
+    """Cells that the final rules would have kept, had they held from the start, and that the tables now lack."""
+    rules = rule_state_final(r.snapshot, r.images).cache()
+    listed = rules.select("sink_table", F.explode(column_items(F.col("sink_columns"))).alias("qualifier")).distinct()
+    stored = base_events(read_dim_cells(r.spark, r.folder)).join(
+        broadcast_if_small(listed), ["sink_table", "qualifier"], "left_semi")
+    always = rules.select(*RULE_FIELDS, F.lit(None).cast("bigint").alias("from_seq"),
+                          F.lit(None).cast("bigint").alias("to_seq"), F.lit(True).alias("has_rule"))
+    changes = route_changes(r.admitted, always).where(F.col("row_key").isNotNull())
+    uncut = rules.select("sink_table", F.lit(None).cast("bigint").alias("last_cut")).distinct()
+    kept = fold_cells(stored.select(*CELL_COLUMNS).unionByName(cell_events(changes)), uncut)
+    return kept.join(r.final_cells, ["sink_table", "row_key", "qualifier"], "left_anti").select(*CELLS)

@@ -12,12 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.plans.replay import DEFAULT_DATABASE
+from dimkeeper.plans.dimensions import CELLS, restored_cells
+from dimkeeper.plans.replay import DEFAULT_DATABASE, Replay
 from dimkeeper.session import new_work_dir
 from dimkeeper.sources import changelog, rules as rule_src, store as store_src
-from dimkeeper.store import DimensionStore
-
-CELLS = ["sink_table", "row_key", "qualifier", "value"]
+from dimkeeper.store import DimensionStore, write_tables
 
 
 def _store(spark: SparkSession, root: str | None, name: str, database: str) -> DimensionStore:
@@ -129,3 +128,18 @@ def dim_size_daily(spark: SparkSession, folder: str, store_root: str | None = No
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def dim_backfill(spark: SparkSession, folder: str, output: str | None = None,
+                 database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Restore what rule edits threw away or never stored: replay old store and log under the final rules.
+
+    Writes the filled dimension tables, one folder per table, to ``output`` and the restored cells beside
+    them; returns the restored cells. Cells that the tables hold are never changed.
+    """
+    output = output or new_work_dir(spark, "dim-backfill")
+    replay = Replay(spark, folder, database=database)
+    restored_cells(replay).write.parquet(f"{output}/restored")
+    restored = spark.read.parquet(f"{output}/restored")
+    write_tables(replay.final_cells.select(*CELLS).unionByName(restored), f"{output}/tables")
+    return restored

@@ -1,5 +1,5 @@
 """Dimension store: versioned Parquet snapshots written batch by batch."""
 
-from dimkeeper.store.dimension_store import DimensionStore
+from dimkeeper.store.dimension_store import DimensionStore, write_tables
 
-__all__ = ["DimensionStore"]
+__all__ = ["DimensionStore", "write_tables"]

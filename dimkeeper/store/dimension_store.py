@@ -26,7 +26,6 @@ tombstone, which makes merging order-insensitive: see
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -49,10 +48,10 @@ PRELOAD_SCHEMA = ("source_table string, sink_table string, sink_columns string,
 REJECT_REASONS = ["malformed", "bad_payload", "missing_row_key", "no_sink"]
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
+def write_tables(cells: DataFrame, path: str) -> None:
+    """Write one folder per dimension table. Rows are dealt out by key, so that no task writes a large table alone."""
+    bucket = F.pmod(F.xxhash64("row_key"), F.lit(cells.sparkSession.sparkContext.defaultParallelism))
+    cells.repartition("sink_table", bucket).write.mode("overwrite").partitionBy("sink_table").parquet(path)
 
 
 @dataclass
@@ -223,10 +222,7 @@ class DimensionStore:
         folded = fold_cells(stored.unionByName(events), live.join(F.broadcast(touched_df), "sink_table", "left_semi"),
                             keep_tombstones=True)
         cells_path = self._part(batch_id, "cells")
-        # Rows of a table are dealt out by key, so that no single task writes a large table.
-        buckets = self.spark.sparkContext.defaultParallelism
-        bucket = F.pmod(F.xxhash64("row_key"), F.lit(buckets))
-        (folded.repartition("sink_table", bucket).write.mode("overwrite").partitionBy("sink_table").parquet(cells_path))
+        write_tables(folded, cells_path)
         if after_cells_written is not None:
             after_cells_written(batch_id)
 
@@ -263,13 +259,5 @@ class DimensionStore:
             df.unpersist()
         return BatchResult(batch_id, touched, n_rejects)
 
-    def _exists(self, path: str) -> bool:
-        local = _local(path)
-        if local is not None:
-            return os.path.exists(local)
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 IMAGE_SCHEMA_COLUMNS = ["seq", "op", "source_table", "sink_table", "sink_columns", "sink_family", "sink_row_key"]

@@ -155,6 +155,27 @@ class Result:
     outcomes: dict = field(default_factory=dict)    # seq -> outcome
     routed: list = field(default_factory=list)      # (seq, source, sink, family, op_type, row_key, cols)
     set_seq: dict = field(default_factory=dict)     # (sink, key, q) -> seq
+    versions: list = field(default_factory=list)    # [sink, row_key, valid_from, valid_to, cols]
+    open_versions: dict = field(default_factory=dict)
+    line_lookups: dict = field(default_factory=dict)  # order line seq -> (order_id, sku_id, sku_name, price)
+
+    def note_version(self, sink, key, seq, cols):
+        """The row has new content from ``seq`` on; empty content means that it is gone."""
+        last = self.open_versions.get((sink, key))
+        if last is not None and last[4] == cols:
+            return
+        if last is not None:
+            last[3] = seq
+            del self.open_versions[(sink, key)]
+        if cols:
+            version = [sink, key, seq, None, dict(cols)]
+            self.open_versions[(sink, key)] = version
+            self.versions.append(version)
+
+    def note_emptied(self, sink, seq):
+        for table, key in list(self.open_versions):
+            if table == sink:
+                self.note_version(sink, key, seq, {})
 
 
 def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
@@ -169,6 +190,9 @@ def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
     for r in snapshot:
         res.tables.setdefault(r["sink_table"], {})
         res.families[r["sink_table"]] = r["sink_family"]
+    for sink, rows in res.tables.items():
+        for key, row in rows.items():
+            res.note_version(sink, key, None, row)
     events = [(s, 0, (op, img)) for s, op, img in rule_images(folder, seq_below)]
     events += [(e.seq, 1, e) for e in envelopes(folder, seq_below)]
     events.sort(key=lambda x: x[0])
@@ -176,6 +200,8 @@ def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
         if kind == 0:
             op, img = ev
             src, sink = img["source_table"], img["sink_table"]
+            if op not in ("r", "c"):
+                res.note_emptied(sink, seq)
             if op == "d":
                 rules.pop(src, None)
                 res.tables.pop(sink, None)
@@ -196,6 +222,10 @@ def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
         if not e.data_ok:
             res.outcomes[seq] = res.rejects[seq] = "bad_payload"
             continue
+        if (e.database, e.table_name, e.type) == (database, "order_detail", "insert"):
+            line = e.data or {}
+            sku = res.tables.get("dim_sku_info", {}).get(line.get("sku_id"), {})
+            res.line_lookups[seq] = (line.get("order_id"), line.get("sku_id"), sku.get("sku_name"), sku.get("price"))
         if not admitted(e, database):
             res.outcomes[seq] = "filtered"
             continue
@@ -215,11 +245,13 @@ def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
         res.outcomes[seq] = "applied"
         if e.type == "delete":
             table.pop(key, None)
+            res.note_version(rule["sink_table"], key, seq, {})
         else:
             row = table.setdefault(key, {})
             for q, v in cols.items():
                 row[q] = v
                 res.set_seq[(rule["sink_table"], key, q)] = seq
+            res.note_version(rule["sink_table"], key, seq, row)
     return res
 
 
