@@ -47,19 +47,27 @@ NUMBER_MARK = "\x01"
 # The mark as written into the JSON text (an escape, since raw control
 # characters are not allowed in JSON strings), in regex-replacement syntax.
 _MARK_ESCAPE_REPLACEMENT = "\\\\u0001"
+_OWN_MARK = r'(?<!\\)((?:\\\\)*+)\\u0001'
 _MARKED_IN_JSON = r'"\\u0001(-?[0-9][0-9.eE+-]*)"'
 
 
 def quote_numbers(text: Column) -> Column:
-    """Wrap every non-integer number outside strings in double quotes, marked."""
+    """Wrap every non-integer number outside strings in double quotes, marked.
+
+    Marks that the text itself holds are doubled; :func:`unmark` undoes both.
+    """
+    text = F.when(text.contains("\\u0001"), F.regexp_replace(text, _OWN_MARK, "$1" + _MARK_ESCAPE_REPLACEMENT * 2)
+                  ).otherwise(text)
     return F.regexp_replace(text, NUMBER_LITERAL, '$1"' + _MARK_ESCAPE_REPLACEMENT + '$2"')
 
 
 def unmark(value: Column) -> Column:
     """The written text of a parsed value whose numbers were quoted."""
     nested = value.startswith("{") | value.startswith("[")
-    return (F.when(value.startswith(NUMBER_MARK), F.substring(value, 2, 2 ** 31 - 1))
-            .when(nested & value.contains("\\u0001"), F.regexp_replace(value, _MARKED_IN_JSON, "$1"))
+    bare = F.replace(F.regexp_replace(value, _MARKED_IN_JSON, "$1"), F.lit("\\u0001" * 2), F.lit("\\u0001"))
+    return (F.when(value.contains(NUMBER_MARK * 2), F.replace(value, F.lit(NUMBER_MARK * 2), F.lit(NUMBER_MARK)))
+            .when(value.startswith(NUMBER_MARK), F.substring(value, 2, 2 ** 31 - 1))
+            .when(nested & value.contains("\\u0001"), bare)
             .otherwise(value))
 
 

@@ -15,7 +15,3 @@ def column_items(columns: Column) -> Column:
     """Items a payload field can match: split on ',' with no trimming; empty
     items match nothing and are dropped."""
     return F.filter(raw_items(columns), lambda x: x != "")
-
-
-def has_blank_item(columns: Column) -> Column:
-    return F.exists(raw_items(columns), lambda x: (x != "") & (F.trim(x) != x))

@@ -38,5 +38,16 @@ def strict_date(text: Column) -> Column:
 
 
 def strict_timestamp(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read in the session time zone (UTC)."""
-    return F.when(text.rlike(_TIMESTAMP), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    """``yyyy-MM-dd HH:mm:ss`` read as UTC, whatever the session's time zone."""
+    zoned = F.concat(text, F.lit(" UTC"))
+    return F.when(text.rlike(_TIMESTAMP), F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ss VV")))
+
+
+def utc_date(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A literal ISO date and time in UTC."""
+    return F.to_timestamp(F.lit(f"{text}Z"))

@@ -92,9 +92,3 @@ def admission(database: str) -> Column:
 
 def admitted_changes(envelopes: DataFrame, database: str) -> DataFrame:
     return envelopes.where(admission(database))
-
-
-def pre_routing_reject() -> Column:
-    """Reason a message is refused before routing, or null."""
-    return (F.when(~F.col("is_object"), F.lit("malformed"))
-            .when(~F.col("data_ok"), F.lit("bad_payload")))

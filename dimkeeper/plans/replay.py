@@ -8,13 +8,13 @@ package select from these; the store jobs write them.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkeeper.functions.typed import utc_timestamp
 from dimkeeper.operators import envelopes as env_ops
 from dimkeeper.operators import rules as rule_ops
 from dimkeeper.operators.fold import base_events, cell_events, fold_cells
@@ -29,18 +29,18 @@ DEFAULT_DATABASE = "shop"
 _STAGED: dict[tuple, DataFrame] = {}
 
 
-def _input_signature(folder: str) -> tuple:
-    """Identifies the inputs by their files' sizes and modification times, so
-    a changed input is staged again."""
+def _input_signature(spark: SparkSession, folder: str) -> tuple:
+    """Identifies the inputs by their files' names, sizes and modification times, on
+    any file system, so a changed input is staged again."""
     out = []
     for name in ("db_changes", "rule_changes", "rule_snapshot", "dim_cells"):
-        path = f"{folder.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            out.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((name, None, None))
-    return tuple(out)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
 
 
 @dataclass
@@ -58,6 +58,15 @@ class Replay:
     seq_below: int | None = None
     from_empty: bool = False
 
+    def _key(self, name: str, seq_below: int | None) -> tuple:
+        # Parsing does not depend on what the store held before.
+        from_empty = self.from_empty and name != "envelopes"
+        return (id(self.spark), self.folder, self._signature, self.database, seq_below, from_empty, name)
+
+    @cached_property
+    def _signature(self) -> tuple:
+        return _input_signature(self.spark, self.folder)
+
     def _stage(self, name: str, build) -> DataFrame:
         """Build a step once per session and inputs, and checkpoint it.
 
@@ -67,8 +76,7 @@ class Replay:
         into every filter and projection that uses its columns.
         """
         work_root(self.spark)
-        key = (id(self.spark), self.folder, _input_signature(self.folder), self.database, self.seq_below,
-               self.from_empty, name)
+        key = self._key(name, self.seq_below)
         staged = _STAGED.get(key)
         if staged is None:
             staged = build().checkpoint(eager=True)
@@ -103,7 +111,11 @@ class Replay:
 
     @cached_property
     def envelopes(self) -> DataFrame:
-        """Parsed distinct messages, materialized once."""
+        """Parsed distinct messages, materialized once. A part of the log is read from the whole parsed
+        log where that exists."""
+        whole = _STAGED.get(self._key("envelopes", None))
+        if whole is not None:
+            return self._bounded(whole)
         return self._stage("envelopes", lambda: env_ops.parse_envelopes(
             self.decoded, keep=("arrived_at", "topic_partition", "topic_offset", "n_bytes")))
 
@@ -207,6 +219,6 @@ class Replay:
     def seq_at(self, timestamp: str) -> int | None:
         """First seq of the log arriving at or after ``timestamp`` (UTC)."""
         row = (changelog.read_changelog(self.spark, self.folder)
-               .where(F.col("arrived_at") >= F.to_timestamp(F.lit(timestamp)))
+               .where(F.col("arrived_at") >= utc_timestamp(timestamp))
                .agg(F.min("seq")).first())
         return row[0]

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkeeper.functions.typed import utc_date, utc_timestamp
 from dimkeeper.plans.dimensions import CELLS, restored_cells
 from dimkeeper.plans.replay import DEFAULT_DATABASE, Replay
 from dimkeeper.session import new_work_dir
@@ -24,15 +25,17 @@ def _store(spark: SparkSession, root: str | None, name: str, database: str) -> D
 
 
 def replay_into_store(spark: SparkSession, folder: str, store: DimensionStore, from_empty: bool = False,
-                      bounds: list[int] | None = None, on_batch=None, max_batches: int | None = None) -> list[int]:
+                      bounds: list[int] | None = None, on_batch=None, max_batches: int | None = None,
+                      start_at: int | None = None) -> list[int]:
     """Replay the log of ``folder`` into ``store`` in batches cut at ``bounds``
     (seqs; batch i holds data and rule changes with bounds[i-1] <= seq <
-    bounds[i]).  Returns the batch ids written."""
+    bounds[i]; ``start_at`` leaves out what is older).  Returns the batch
+    ids written."""
     raw = changelog.read_changelog(spark, folder)
     rule_changes = rule_src.read_rule_changes(spark, folder)
     preload = rule_src.read_rule_snapshot(spark, folder)
     base = None if from_empty else store_src.read_dim_cells(spark, folder)
-    edges = [None] + list(bounds or []) + [None]
+    edges = [start_at] + list(bounds or []) + [None]
     last = store.last_committed()
     start = 0 if last is None else last + 1
     n_batches = len(edges) - 1 if max_batches is None else min(max_batches, len(edges) - 1)
@@ -76,18 +79,18 @@ def dim_sync_from_empty(spark: SparkSession, folder: str, store_root: str | None
 def first_seq_at(spark: SparkSession, folder: str, timestamp: dt.datetime | str) -> int | None:
     """The first seq arriving at or after ``timestamp`` (UTC)."""
     return (changelog.read_changelog(spark, folder)
-            .where(F.col("arrived_at") >= F.to_timestamp(F.lit(str(timestamp))))
+            .where(F.col("arrived_at") >= utc_timestamp(str(timestamp)))
             .agg(F.min("seq")).first()[0])
 
 
 def _day_bounds(spark: SparkSession, folder: str) -> tuple[list[dt.date], list[int | None]]:
     """Days of the log and, for each day, the first seq of the next day."""
     lo, hi = (changelog.read_changelog(spark, folder)
-              .agg(F.to_date(F.min("arrived_at")), F.to_date(F.max("arrived_at"))).first())
+              .agg(utc_date(F.min("arrived_at")), utc_date(F.max("arrived_at"))).first())
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     # One pass: first seq per arrival day, then the next day's first seq.
     firsts = {r["day"]: r["s"] for r in (changelog.read_changelog(spark, folder)
-                                         .groupBy(F.to_date("arrived_at").alias("day"))
+                                         .groupBy(utc_date(F.col("arrived_at")).alias("day"))
                                          .agg(F.min("seq").alias("s")).collect())}
     bounds = []
     for d in days:
@@ -100,16 +103,21 @@ def dim_merge_day(spark: SparkSession, folder: str, day: str = "2026-03-05", sto
                   database: str = DEFAULT_DATABASE) -> DataFrame:
     """Merge one day of changes into the tables as stored at the end of the
     previous day (a daily batch); only the tables touched that day are
-    rewritten."""
+    rewritten. Messages from before the day that the store lacks are merged
+    first, so days can be merged one after another into one store."""
     d = dt.date.fromisoformat(day)
     start = first_seq_at(spark, folder, f"{d} 00:00:00")
     end = first_seq_at(spark, folder, f"{d + dt.timedelta(days=1)} 00:00:00")
     store = _store(spark, store_root, "dim-merge-day", database)
-    bounds = [b for b in (start, end) if b is not None]
-    replay_into_store(spark, folder, store, bounds=bounds, max_batches=2 if start is not None else 1)
-    # The state after the day's batch: batch 0 holds everything before the day.
-    target = 1 if start is not None else 0
-    return store.cells(target).select(*CELLS)
+    newest = store.newest_seq()
+    missing = changelog.read_changelog(spark, folder).where(F.col("seq") < F.lit(start))
+    if newest is not None and missing.where(F.col("seq") > F.lit(newest)).isEmpty():
+        ids = replay_into_store(spark, folder, store, bounds=[end] if end is not None else [], max_batches=1, start_at=start)
+    else:
+        bounds = [b for b in (start, end) if b is not None]
+        ids = replay_into_store(spark, folder, store, bounds=bounds, max_batches=2 if start is not None else 1,
+                                start_at=None if newest is None else newest + 1)
+    return store.cells(ids[-1]).select(*CELLS)
 
 
 def dim_size_daily(spark: SparkSession, folder: str, store_root: str | None = None,

@@ -15,6 +15,7 @@ from dimkeeper.sources.rules import (
     read_rule_snapshot_jdbc,
     read_rule_changes,
     read_rule_changes_stream,
+    read_kafka_rule_changes,
     bind_rule_columns,
 )
 from dimkeeper.sources.store import read_dim_cells
@@ -32,6 +33,7 @@ __all__ = [
     "read_rule_snapshot_jdbc",
     "read_rule_changes",
     "read_rule_changes_stream",
+    "read_kafka_rule_changes",
     "bind_rule_columns",
     "read_dim_cells",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimkeeper.functions.text import decode_utf8
-from dimkeeper.operators.common import spread
+from dimkeeper.operators.common import broadcast_if_small, spread
 from dimkeeper.sources.tables import read_table, table_path
 
 CHANGELOG_SCHEMA = T.StructType([
@@ -29,61 +29,59 @@ def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "db_changes")
 
 
-def read_changelog_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                          latest_first: bool = False) -> DataFrame:
+def read_changelog_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a change-log folder as they appear."""
     reader = spark.readStream.schema(CHANGELOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if latest_first:
-        reader = reader.option("latestFirst", "true")
     return reader.parquet(path)
 
 
-def kafka_seq(partition: Column, offset: Column, timestamp: Column) -> Column:
-    """An arrival order for Kafka records: broker time in microseconds, then
-    partition and offset to break ties.  It orders records the way they were
-    appended within each partition."""
-    micros = F.unix_micros(timestamp)
-    return micros * F.lit(1024) + (offset % 1024)
+def topic_message_id(partition: Column, offset: Column) -> Column:
+    """A number of its own for every message of a topic, rising with the offset within a partition.
+
+    Messages of different partitions or topics have no common order; a load that needs one numbers them as they
+    are read (see :func:`dimkeeper.streaming.dim_sync_query`).
+    """
+    return offset * F.lit(65536) + partition
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str, **options: str) -> DataFrame:
+    """A Kafka topic as a stream. Needs the Kafka connector on the classpath."""
+    return (spark.readStream.format("kafka").options(**options).option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+
+
+def changelog_columns(records: DataFrame) -> DataFrame:
+    """Kafka records with the columns of the change-log table."""
+    return records.select(
+        topic_message_id(F.col("partition"), F.col("offset")).alias("seq"), F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"), F.col("timestamp").alias("arrived_at"), "value")
 
 
 def read_kafka_changelog(spark: SparkSession, servers: str, topic: str,
                          starting_offsets: str = "latest", **options: str) -> DataFrame:
-    """The change-log topic as a stream, from its latest offset by default.
-
-    Needs the Kafka connector on the classpath; the columns match the offline
-    table so every operator applies unchanged.
-    """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    raw = reader.load()
-    return raw.select(
-        kafka_seq(F.col("partition"), F.col("offset"), F.col("timestamp")).alias("seq"),
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("topic_offset"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("value"),
-    )
+    """The change-log topic as a stream, from its latest offset by default, or from ``earliest``."""
+    return changelog_columns(read_topic(spark, servers, topic, starting_offsets, **options))
 
 
 def decoded_messages(changes: DataFrame, distinct: bool = True) -> DataFrame:
     """Drop null messages, decode the rest as UTF-8 (bad bytes become U+FFFD).
 
     Redelivered copies share their ``seq`` and bytes; ``distinct`` keeps one.
-    The copy is dropped after decoding on the narrow columns only, so the shuffle
-    carries each message once.
+    Repeated seqs are looked up on that column alone, so only their messages
+    are shuffled.
     """
-    out = spread(changes.where(F.col("value").isNotNull())).select(
+    filled = changes.where(F.col("value").isNotNull())
+    if distinct:
+        repeated = broadcast_if_small(filled.groupBy("seq").count().where("count > 1").select("seq"))
+        filled = filled.join(repeated, "seq", "left_anti").unionByName(
+            filled.join(repeated, "seq", "left_semi").dropDuplicates(["seq"]))
+    return spread(filled).select(
         "seq", "topic_partition", "topic_offset", "arrived_at",
         decode_utf8(F.col("value")).alias("text"),
         F.octet_length("value").alias("n_bytes"),
     )
-    return out.dropDuplicates(["seq"]) if distinct else out
 
 
 __all__ = ["CHANGELOG_SCHEMA", "read_changelog", "read_changelog_stream", "read_kafka_changelog",

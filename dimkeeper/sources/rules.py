@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimkeeper.sources.changelog import read_topic, topic_message_id
 from dimkeeper.sources.tables import read_table
 
 # The five rule fields, in their canonical order.
@@ -81,3 +82,15 @@ def read_rule_changes_stream(spark: SparkSession, path: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def rule_change_columns(records: DataFrame) -> DataFrame:
+    """Kafka records with the columns of the rule change table."""
+    return records.select(topic_message_id(F.col("partition"), F.col("offset")).alias("seq"),
+                          F.col("value").cast("string").alias("value"))
+
+
+def read_kafka_rule_changes(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                            **options: str) -> DataFrame:
+    """The topic of rule changes as a stream, from its start by default."""
+    return rule_change_columns(read_topic(spark, servers, topic, starting_offsets, **options))

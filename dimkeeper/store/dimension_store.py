@@ -9,6 +9,8 @@ Parquet tables cannot be updated in place, so each batch ``N`` writes, under
 * ``rejects/``: the batch's refused messages;
 * ``rules/`` and ``sinks/``: the rule history and the tables that existed
   before the log, saved so that a restart does not read the preload again;
+* ``staged/``: the batch's parsed messages;
+* ``scope/``: the newest message applied so far, and the first batch whose messages this one judged;
 * ``catalog/``: one row per existing table with its family, the batch whose
   ``cells`` folder holds it, and its row and cell counts.
 
@@ -19,6 +21,11 @@ mid-write, or a replay of a streaming micro-batch) writes the same files.
 Older snapshots are never deleted by a batch, so a replay always finds its
 inputs.
 
+A rule change can arrive after data that it should have routed. The batch that
+brings it then starts from the last snapshot older than the rule and applies the
+staged messages since then again, so the result does not depend on how the inputs
+are cut into batches. The store as it was before the log is kept in ``<root>/base``.
+
 Each cell keeps the seq of the write that set it, and each deleted key its
 tombstone, which makes merging order-insensitive: see
 :mod:`dimkeeper.operators.fold`.
@@ -26,10 +33,11 @@ tombstone, which makes merging order-insensitive: see
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dimkeeper.operators import rules as rule_ops
@@ -40,6 +48,7 @@ from dimkeeper.sources.changelog import decoded_messages
 from dimkeeper.sources.rules import RULE_FIELDS
 
 CELL_SCHEMA = "sink_table string, row_key string, qualifier string, value string, seq bigint"
+BASE_SCHEMA = "sink_table string, row_key string, family string, qualifier string, value string"
 REJECT_SCHEMA = "seq bigint, reason string, value string"
 IMAGE_SCHEMA = ("seq bigint, op string, source_table string, sink_table string, sink_columns string, "
                 "sink_family string, sink_row_key string")
@@ -76,27 +85,36 @@ class DimensionStore:
     def _part(self, batch_id: int, name: str) -> str:
         return f"{self._batch_dir(batch_id)}/{name}"
 
-    def _committed(self) -> list[int]:
-        """Committed batch ids, found by listing the store through Hadoop's
-        file system API (works for local and distributed file systems)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batches")
-        fs = base.getFileSystem(conf)
-        if not fs.exists(base):
-            return []
-        ids = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batches/{name}/catalog/_SUCCESS")
-                if fs.exists(marker):
-                    ids.append(int(name))
-        return sorted(ids)
+    def _batches(self) -> Iterator[int]:
+        """Committed batch ids, newest first, through Hadoop's file system API."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        base = path(f"{self.root}/batches")
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(base)] if fs.exists(base) else []
+        for name in sorted(filter(str.isdigit, names), reverse=True):
+            if fs.exists(path(f"{self.root}/batches/{name}/catalog/_SUCCESS")):
+                yield int(name)
 
     def last_committed(self, before: int | None = None) -> int | None:
-        ids = [i for i in self._committed() if before is None or i < before]
-        return ids[-1] if ids else None
+        return next((i for i in self._batches() if before is None or i < before), None)
+
+    def _scope(self, batch_id: int) -> Row:
+        return self.spark.read.parquet(self._part(batch_id, "scope")).first()
+
+    def newest_seq(self) -> int | None:
+        """The newest message applied so far."""
+        last = self.last_committed()
+        return None if last is None else self._scope(last)["max_seq"]
+
+    def _snapshot_before(self, seq: int | None, latest: int | None) -> int | None:
+        """The last snapshot that holds no message newer than ``seq``, null if only the store before the log does."""
+        found = latest
+        while found is not None and seq is not None:
+            scope = self._scope(found)
+            if scope["max_seq"] is None or scope["max_seq"] < seq:
+                break
+            found = self.last_committed(before=scope["first_batch"])
+        return found
 
     # -- reading ------------------------------------------------------------------
     def catalog(self, batch_id: int | None = None) -> DataFrame:
@@ -130,10 +148,13 @@ class DimensionStore:
 
     def rejects(self) -> DataFrame:
         """Rejects of all committed batches, each seq once."""
-        ids = self._committed()
-        if not ids:
+        paths, next_id = [], None
+        for i in self._batches():
+            if next_id is None or i < next_id:
+                paths.append(self._part(i, "rejects"))
+                next_id = self._scope(i)["first_batch"]
+        if not paths:
             return self.spark.createDataFrame([], REJECT_SCHEMA)
-        paths = [self._part(i, "rejects") for i in ids]
         return self.spark.read.schema(REJECT_SCHEMA).parquet(*paths).dropDuplicates(["seq"])
 
     # -- one batch ------------------------------------------------------------------
@@ -149,22 +170,31 @@ class DimensionStore:
         committing the catalog (for monitoring, or to test recovery).
         """
         spark = self.spark
-        prev = self.last_committed(before=batch_id)
-        if prev is None:
+        latest = self.last_committed(before=batch_id)
+        if latest is None:
             if preload is None:
                 raise ValueError("the first batch needs the rule preload")
             saved_preload = preload.select(*RULE_FIELDS, "op")
             initial = rule_ops.initial_sinks(base_cells, preload)
             saved_images = spark.createDataFrame([], IMAGE_SCHEMA)
-            prev_catalog: list = []
+            if base_cells is None:
+                base_cells = spark.createDataFrame([], BASE_SCHEMA)
+            base_cells.select("sink_table", "row_key", "family", "qualifier", "value").write.mode("overwrite").parquet(
+                f"{self.root}/base")
         else:
-            saved_preload = spark.read.parquet(self._part(prev, "rules/preload"))
-            saved_images = spark.read.parquet(self._part(prev, "rules/images"))
-            initial = spark.read.parquet(self._part(prev, "sinks"))
-            prev_catalog = spark.read.parquet(self._part(prev, "catalog")).collect()
-
-        new_images = rule_ops.rule_images(rule_changes).cache()
-        images = saved_images.unionByName(new_images).dropDuplicates(["seq"]).cache()
+            saved_preload = spark.read.parquet(self._part(latest, "rules/preload"))
+            saved_images = spark.read.parquet(self._part(latest, "rules/images"))
+            initial = spark.read.parquet(self._part(latest, "sinks"))
+
+        arrived = rule_ops.rule_images(rule_changes).join(saved_images.select("seq"), "seq", "left_anti").cache()
+        images = saved_images.unionByName(arrived).cache()
+        # Where the new rules are older than data applied before, go back to the last snapshot before them.
+        prev = self._snapshot_before(arrived.agg(F.min("seq")).first()[0], latest)
+        again = [i for i in self._batches() if i < batch_id and (prev is None or i > prev)]
+        prev_catalog = [] if prev is None else spark.read.parquet(self._part(prev, "catalog")).collect()
+        known = spark.createDataFrame([], IMAGE_SCHEMA) if prev is None else spark.read.parquet(
+            self._part(prev, "rules/images"))
+        new_images = images.join(known.select("seq"), "seq", "left_anti").cache()
         validity = rule_ops.rule_validity(saved_preload, images).cache()
         lifecycle = rule_ops.table_lifecycle(saved_preload, images).cache()
         ranges = rule_ops.sink_ranges(initial, lifecycle).cache()
@@ -178,7 +208,8 @@ class DimensionStore:
         (parse_envelopes(decoded_messages(changes, distinct=False), keep=())
          .select("seq", "text", "is_object", "data_ok", "database", "table_name", "type", "data")
          .write.mode("overwrite").parquet(staged_path))
-        env = spark.read.parquet(staged_path).withColumn("_admitted", admission(self.database))
+        messages = spark.read.parquet(staged_path, *[self._part(i, "staged") for i in again])
+        env = messages.withColumn("_admitted", admission(self.database))
         routed = with_sink_state(route_changes(env, validity, how="left", only=F.col("_admitted"),
                                                keep=("text", "is_object", "data_ok", "_admitted")), ranges)
         outcome = (F.when(~F.col("is_object"), F.lit("malformed"))
@@ -213,7 +244,8 @@ class DimensionStore:
 
         # Stored content of the touched tables, with their cell seqs and tombstones.
         if prev is None:
-            stored = base_events(base_cells) if base_cells is not None else spark.createDataFrame([], CELL_SCHEMA)
+            base = spark.read.parquet(f"{self.root}/base")
+            stored = base_events(base)
         else:
             stored = self._stored_cells([r for r in prev_catalog if r["sink_table"] in touched_set],
                                         with_tombstones=True)
@@ -229,12 +261,13 @@ class DimensionStore:
         written = spark.read.schema("row_key string, qualifier string, value string, seq bigint, sink_table string") \
             .parquet(cells_path)
         counts = {r["sink_table"]: (r["n_rows"], r["n_cells"]) for r in (
-            written.where(F.col("qualifier").isNotNull()).groupBy("sink_table")
-            .agg(F.countDistinct("row_key").alias("n_rows"), F.count(F.lit(1)).alias("n_cells")).collect())}
+            written.groupBy("sink_table").agg(
+                F.countDistinct(F.when(F.col("qualifier").isNotNull(), F.col("row_key"))).alias("n_rows"),
+                F.count("qualifier").alias("n_cells")).collect())}
         families = {r["sink_table"]: r["fam"] for r in lifecycle.where(F.col("action") != "drop").groupBy("sink_table")
                     .agg(F.max_by("sink_family", F.coalesce("seq", F.lit(-(2 ** 63)))).alias("fam")).collect()}
-        if base_cells is not None and prev is None:
-            for r in base_cells.groupBy("sink_table").agg(F.min("family").alias("fam")).collect():
+        if prev is None:
+            for r in base.groupBy("sink_table").agg(F.min("family").alias("fam")).collect():
                 families.setdefault(r["sink_table"], r["fam"])
         catalog = []
         for sink in sorted(live_rows):
@@ -251,11 +284,15 @@ class DimensionStore:
         saved_preload.write.mode("overwrite").parquet(self._part(batch_id, "rules/preload"))
         images.select(*IMAGE_SCHEMA_COLUMNS).write.mode("overwrite").parquet(self._part(batch_id, "rules/images"))
         initial.select("sink_table").write.mode("overwrite").parquet(self._part(batch_id, "sinks"))
+        newest = [messages.agg(F.max("seq")).first()[0], None if latest is None else self._scope(latest)["max_seq"]]
+        (spark.createDataFrame([(max((s for s in newest if s is not None), default=None), min([*again, batch_id]))],
+                               "max_seq bigint, first_batch bigint")
+         .coalesce(1).write.mode("overwrite").parquet(self._part(batch_id, "scope")))
         (spark.createDataFrame(catalog, "sink_table string, family string, data_batch bigint, n_rows bigint, "
                                         "n_cells bigint")
          .coalesce(1).write.mode("overwrite").parquet(self._part(batch_id, "catalog")))
         n_rejects = rejects.count()
-        for df in (new_images, images, validity, lifecycle, ranges, live, staged):
+        for df in (arrived, new_images, images, validity, lifecycle, ranges, live, staged):
             df.unpersist()
         return BatchResult(batch_id, touched, n_rejects)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimkeeper.operators.envelopes import admission, parse_envelopes
+from dimkeeper.operators.ordered import with_position
 from dimkeeper.sources.changelog import decoded_messages
 from dimkeeper.store import DimensionStore
 
@@ -46,11 +47,11 @@ def changelog_ingest_query(changes: DataFrame, table_path: str, checkpoint: str,
 
 
 def change_rate_windows(changes: DataFrame, database: str = "shop", window: str = "1 minute",
-                        lateness: str = "0 seconds") -> DataFrame:
+                        lateness: str = DEDUP_DELAY) -> DataFrame:
     """Per one-minute arrival window and source table: messages and admitted ones.
 
-    Arrival time never goes backwards, so the watermark needs no delay; each
-    window is emitted once, when the watermark passes its end.  The watermark
+    Topic partitions are read at different speeds, so a window waits ``lateness``
+    for slower ones; it is emitted once, when the watermark passes its end.  The watermark
     is taken before null messages are dropped, so a null heartbeat message
     advances it (and closes the last windows) without being counted.
     """
@@ -72,9 +73,16 @@ def change_rate_windows_query(changes: DataFrame, table_path: str, checkpoint: s
     return _trigger(writer, available_now, interval).start()
 
 
+def in_read_order(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Number the rows of a micro-batch after those of all earlier ones: rules first, then data by partition and
+    offset. A repeated batch holds the same offsets and gets the same numbers. Room is left for 2^36 rows a batch."""
+    numbered = with_position(batch, ["is_data", "topic_partition", "topic_offset", "seq"])
+    return numbered.withColumn("seq", F.lit(batch_id * 2 ** 36) + F.col("position")).drop("position")
+
+
 def dim_sync_query(changes: DataFrame, rule_changes: DataFrame, store: DimensionStore, checkpoint: str,
                    preload_reader, base_cells_reader=None, name: str = "dim_sync", available_now: bool = False,
-                   interval: str | None = None, after_cells_written=None) -> StreamingQuery:
+                   interval: str | None = None, after_cells_written=None, as_read: bool = False) -> StreamingQuery:
     """The dimension load as a restartable stream over both inputs.
 
     Both streams are unioned under a ``kind`` column into one query, so one
@@ -85,25 +93,26 @@ def dim_sync_query(changes: DataFrame, rule_changes: DataFrame, store: Dimension
     ``base_cells_reader`` are called only when the store holds no committed
     batch, so a restart keeps the saved rules instead of preloading again.
 
-    Rule changes must not arrive later than the data changes that follow
-    them in seq order (one micro-batch late at most is fine when both land in
-    the same batch); within a batch both are applied in seq order.
+    Files carry one common order of both inputs in ``seq``, and a rule change
+    that arrives late is still applied in its place. Topics have no common
+    order: with ``as_read`` each batch applies its rule changes first, then its
+    data changes by partition and offset, after everything read before.
     """
-    data = changes.select(F.lit("data").alias("kind"), "seq", "topic_partition", "topic_offset", "arrived_at",
+    data = changes.select(F.lit(True).alias("is_data"), "seq", "topic_partition", "topic_offset", "arrived_at",
                           "value", F.lit(None).cast("string").alias("rule_value"))
-    rules = rule_changes.select(F.lit("rule").alias("kind"), "seq", F.lit(None).cast("int").alias("topic_partition"),
+    rules = rule_changes.select(F.lit(False).alias("is_data"), "seq", F.lit(None).cast("int").alias("topic_partition"),
                                 F.lit(None).cast("bigint").alias("topic_offset"),
                                 F.lit(None).cast("timestamp").alias("arrived_at"),
                                 F.lit(None).cast("binary").alias("value"), F.col("value").alias("rule_value"))
     both = data.unionByName(rules)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = (in_read_order(batch, batch_id) if as_read else batch).persist()
         first = store.last_committed(before=batch_id) is None
         store.run_batch(
             batch_id,
-            batch.where(F.col("kind") == "data").select("seq", "topic_partition", "topic_offset", "arrived_at", "value"),
-            batch.where(F.col("kind") == "rule").select("seq", F.col("rule_value").alias("value")),
+            batch.where("is_data").select("seq", "topic_partition", "topic_offset", "arrived_at", "value"),
+            batch.where("NOT is_data").select("seq", F.col("rule_value").alias("value")),
             preload=preload_reader() if first else None,
             base_cells=base_cells_reader() if (first and base_cells_reader is not None) else None,
             after_cells_written=after_cells_written,

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 import model
 from dimkeeper.functions.json import json_kinds, parse_object, parse_text_map, quote_numbers
 from dimkeeper.functions.text import decode_utf8, invalid_utf8_count
-from dimkeeper.functions.typed import strict_decimal
+from dimkeeper.functions.typed import strict_decimal, strict_timestamp, utc_date, utc_timestamp
 from dimkeeper.operators.envelopes import ENVELOPE_SCHEMA, admission, parse_envelopes
 from dimkeeper.sources.rules import jdbc_options
 
@@ -94,3 +94,23 @@ def test_partitioned_rule_query_is_read_as_a_table():
     options = jdbc_options("jdbc:x", "select 1", {"partitionColumn": "id"})
     assert "query" not in options and options["dbtable"] == "(select 1) rules"
     assert jdbc_options("jdbc:x", "select 1")["query"] == "select 1"
+
+
+def test_control_characters_in_texts_are_not_taken_for_number_marks(spark):
+    text = r'{"a":"\u00015.5","b":"\u0001\u0001x","c":{"d":"\u00015.5","e":2.50},"f":"\\u0001","g":1.50}'
+    df = spark.createDataFrame([(text,)], "t string")
+    got = df.select(parse_text_map(df["t"])).first()[0]
+    assert got == {"a": "\x015.5", "b": "\x01\x01x", "c": r'{"d":"\u00015.5","e":2.50}', "f": r"\u0001", "g": "1.50"}
+
+
+def test_days_and_times_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = spark.range(1).select(
+            utc_date(F.timestamp_seconds(F.lit(86399))).alias("day"),
+            F.unix_seconds(utc_timestamp("1970-01-02 00:00:00")).alias("literal"),
+            F.unix_seconds(strict_timestamp(F.lit("1970-01-02 00:00:01"))).alias("text")).first()
+        assert (str(row.day), row.literal, row.text) == ("1970-01-01", 86400, 86401)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

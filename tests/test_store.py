@@ -1,12 +1,15 @@
 """The versioned store: batch-by-batch merges equal one replay; replays are idempotent."""
 
 import model
+import pytest
 from pyspark.sql import functions as F
 
+from dimkeeper.plans import dimensions, store_jobs
 from dimkeeper.plans.store_jobs import replay_into_store
 from dimkeeper.session import new_work_dir
-from dimkeeper.sources import changelog
+from dimkeeper.sources import changelog, rules as rule_src, store as store_src
 from dimkeeper.store import DimensionStore
+from dimkeeper.streaming.jobs import in_read_order
 
 
 def _cells(df):
@@ -35,7 +38,6 @@ def test_rerunning_a_batch_changes_nothing(spark, sf0001):
     replay_into_store(spark, sf0001, store, bounds=bounds)
     before = _cells(store.cells())
     raw = changelog.read_changelog(spark, sf0001)
-    from dimkeeper.sources import rules as rule_src
     rules = rule_src.read_rule_changes(spark, sf0001)
     last = store.last_committed()
     lo = bounds[-1]
@@ -51,8 +53,46 @@ def test_from_empty_store(spark, sf0001):
 
 
 def test_merging_a_day_equals_the_state_at_the_next_day(spark, sf0001):
-    from dimkeeper.plans import dimensions, store_jobs
     merged = _cells(store_jobs.dim_merge_day(spark, sf0001, "2026-03-05"))
     bound = store_jobs.first_seq_at(spark, sf0001, "2026-03-06 00:00:00")
     assert merged == _cells(dimensions.dim_as_of(spark, sf0001, seq_bound=bound))
     assert merged == model.cells(model.replay(sf0001, seq_below=bound))
+
+
+@pytest.mark.parametrize("rules_in", [[1, 2, 3, 3], [3, 3, 3, 3], [0, 0, 0, 0]])
+def test_late_or_early_rules_change_nothing(spark, sf0001, rules_in):
+    """Part i of the rule changes arrives with data part ``rules_in[i]``."""
+    edges = [-1, *_bounds(spark, sf0001, 4), 2 ** 62]
+    raw, rules = changelog.read_changelog(spark, sf0001), rule_src.read_rule_changes(spark, sf0001)
+    part = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= F.col("seq"))) - 1
+    arrival = F.element_at(F.array(*map(F.lit, rules_in)), part + 1)
+    store = DimensionStore(spark, new_work_dir(spark, "test-late"))
+    for i in range(4):
+        store.run_batch(i, raw.where(part == i), rules.where(arrival == i),
+                        preload=rule_src.read_rule_snapshot(spark, sf0001) if i == 0 else None,
+                        base_cells=store_src.read_dim_cells(spark, sf0001) if i == 0 else None)
+    want = model.replay(sf0001)
+    assert _cells(store.cells()) == model.cells(want)
+    assert {r.seq: r.reason for r in store.rejects().collect()} == want.rejects
+
+
+def test_days_merge_one_after_another_into_one_store(spark, sf0001, tmp_path):
+    for day, following in [("2026-03-05", "2026-03-06"), ("2026-03-06", "2026-03-07")]:
+        merged = _cells(store_jobs.dim_merge_day(spark, sf0001, day, str(tmp_path / "days")))
+        bound = store_jobs.first_seq_at(spark, sf0001, f"{following} 00:00:00")
+        assert merged == model.cells(model.replay(sf0001, seq_below=bound))
+
+
+def test_topic_messages_keep_their_order_within_a_partition(spark):
+    """Records made up for the test: two partitions, all in one millisecond, offsets on both sides of 1024."""
+    records = spark.createDataFrame(
+        [(p, o, 0, f"{p}/{o}".encode()) for p in (0, 1) for o in range(1000, 1050)],
+        "partition int, offset bigint, t long, value binary").withColumn("timestamp", F.timestamp_millis("t"))
+    changes = changelog.changelog_columns(records)
+    assert changes.select("seq").distinct().count() == 100
+    batch = changes.withColumn("is_data", F.lit(True)).unionByName(
+        rule_src.rule_change_columns(records.limit(1)).select("seq", F.lit(False).alias("is_data")), True)
+    first, second = (in_read_order(batch, i).orderBy("seq").collect() for i in (0, 1))
+    assert [r.is_data for r in first] == [False] + [True] * 100
+    assert [(r.topic_partition, r.topic_offset) for r in first[1:]] == [(p, o) for p in (0, 1) for o in range(1000, 1050)]
+    assert first[-1].seq < second[0].seq
