@@ -8,10 +8,11 @@ checkpoint makes every job resume where it stopped, under its job name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dimkeeper.functions.typed import strict_decimal
 from dimkeeper.operators.envelopes import admission, parse_envelopes
 from dimkeeper.operators.ordered import with_position
 from dimkeeper.sources.changelog import decoded_messages
@@ -73,6 +74,35 @@ def change_rate_windows_query(changes: DataFrame, table_path: str, checkpoint: s
     return _trigger(writer, available_now, interval).start()
 
 
+def paid_order_lines(changes: DataFrame, database: str = "shop") -> DataFrame:
+    """Each payment with each line of its order, whichever arrived first.
+
+    A line may be paid at any later time, so every message waits in the join's state for good; on a large log keep
+    that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    env = parse_envelopes(decoded_messages(changes.dropDuplicates(["seq"]), distinct=False), keep=())
+    inserts = env.where((F.col("database") == database) & (F.col("type") == "insert") & F.col("data_ok"))
+
+    def field(name: str) -> Column:
+        return F.try_element_at("data", F.lit(name))
+
+    payments = inserts.where(F.col("table_name") == "payment_info").select(
+        F.col("seq").alias("payment_seq"), field("order_id").alias("order_id"), field("user_id").alias("user_id"))
+    lines = inserts.where(F.col("table_name") == "order_detail").select(
+        F.col("seq").alias("line_seq"), field("order_id").alias("order_id"), field("sku_id").alias("sku_id"),
+        strict_decimal(field("split_total_amount"), 38, 2).alias("line_amount"))
+    return payments.join(lines, "order_id").select(
+        "payment_seq", "line_seq", "order_id", "user_id", "sku_id", "line_amount")
+
+
+def paid_order_lines_query(changes: DataFrame, table_path: str, checkpoint: str, database: str = "shop",
+                           name: str = "paid_order_lines", available_now: bool = False,
+                           interval: str | None = None) -> StreamingQuery:
+    writer = (paid_order_lines(changes, database).writeStream.format("parquet").outputMode("append")
+              .option("path", table_path).option("checkpointLocation", checkpoint).queryName(name))
+    return _trigger(writer, available_now, interval).start()
+
+
 def in_read_order(batch: DataFrame, batch_id: int) -> DataFrame:
     """Number the rows of a micro-batch after those of all earlier ones: rules first, then data by partition and
     offset. A repeated batch holds the same offsets and gets the same numbers. Room is left for 2^36 rows a batch."""
