@@ -9,7 +9,7 @@ from dimkeeper.functions.lists import column_items
 from dimkeeper.functions.typed import strict_date, strict_decimal, strict_int, strict_long, strict_timestamp
 from dimkeeper.operators.common import SEQ_MIN, broadcast_if_small, seq_or_min
 from dimkeeper.operators.fold import CELL_COLUMNS, base_events, cell_events, fold_cells
-from dimkeeper.operators.ordered import with_neighbour
+from dimkeeper.operators.ordered import count_after_last, with_neighbour
 from dimkeeper.operators.versions import LOOK_UP, row_states, row_versions
 from dimkeeper.operators.routing import route_changes
 from dimkeeper.operators.rules import rule_state_final
@@ -175,15 +175,12 @@ def stale_cells(spark: SparkSession, folder: str, database: str = DEFAULT_DATABA
     last_put = puts.groupBy("sink_table", "row_key").agg(F.max("seq").alias("last_put"))
     stale = (cells.join(last_put, ["sink_table", "row_key"])
              .where(F.col("last_put") > seq_or_min(F.col("seq"))))
-    nulls = (puts.select("sink_table", "row_key", F.col("seq").alias("put_seq"),
-                         F.explode(F.map_keys(F.map_filter("data", lambda k, v: v.isNull()))).alias("qualifier")))
-    counted = (nulls.join(stale.select("sink_table", "row_key", "qualifier", "seq"),
-                          ["sink_table", "row_key", "qualifier"])
-               .where(F.col("put_seq") > seq_or_min(F.col("seq")))
-               .groupBy("sink_table", "row_key", "qualifier").agg(F.count(F.lit(1)).alias("n_null_after")))
-    return (stale.join(counted, ["sink_table", "row_key", "qualifier"], "left")
-            .select("sink_table", "row_key", "qualifier", "value", F.col("seq").alias("set_seq"),
-                    F.coalesce("n_null_after", F.lit(0)).cast("bigint").alias("n_null_after")))
+    cell = ["sink_table", "row_key", "qualifier"]
+    nulls = puts.select("sink_table", "row_key", F.explode(F.map_keys(F.map_filter("data", lambda k, v: v.isNull())))
+                        .alias("qualifier"), "seq", F.lit(False).alias("sets"))
+    writes = stale.select(*cell, seq_or_min(F.col("seq")).alias("seq"), F.lit(True).alias("sets"))
+    counted = count_after_last(nulls.unionByName(writes), cell, "seq", F.col("sets"))
+    return stale.join(counted, cell).select(*cell, "value", F.col("seq").alias("set_seq"), F.col("n_after").alias("n_null_after"))
 
 
 def upserts_without_insert(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -8,6 +8,7 @@ must return.  It is deliberately simple and slow; use it on small tables.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow.parquet as pq
@@ -155,6 +156,9 @@ class Result:
     outcomes: dict = field(default_factory=dict)    # seq -> outcome
     routed: list = field(default_factory=list)      # (seq, source, sink, family, op_type, row_key, cols)
     set_seq: dict = field(default_factory=dict)     # (sink, key, q) -> seq
+    lifecycle: list = field(default_factory=list)   # (seq, op, sink, action, rows held before)
+    sinkless: set = field(default_factory=set)      # seqs routed to a table that does not exist
+    met: Counter = field(default_factory=Counter)   # (sink, op_type, whether the row existed) -> applied changes
     versions: list = field(default_factory=list)    # [sink, row_key, valid_from, valid_to, cols]
     open_versions: dict = field(default_factory=dict)
     line_lookups: dict = field(default_factory=dict)  # order line seq -> (order_id, sku_id, sku_name, price)
@@ -200,6 +204,8 @@ def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
         if kind == 0:
             op, img = ev
             src, sink = img["source_table"], img["sink_table"]
+            action = {"r": "create", "c": "create", "d": "drop"}.get(op, "recreate")
+            res.lifecycle.append((seq, op, sink, action, len(res.tables.get(sink, {}))))
             if op not in ("r", "c"):
                 res.note_emptied(sink, seq)
             if op == "d":
@@ -235,6 +241,8 @@ def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
             continue
         cols, key = project(e.data, rule)
         res.routed.append((seq, rule["source_table"], rule["sink_table"], rule["sink_family"], e.type, key, cols))
+        if rule["sink_table"] not in res.tables:
+            res.sinkless.add(seq)
         if key is None:
             res.outcomes[seq] = res.rejects[seq] = "missing_row_key"
             continue
@@ -243,6 +251,7 @@ def replay(folder, database="shop", seq_below=None, from_empty=False) -> Result:
             res.outcomes[seq] = res.rejects[seq] = "no_sink"
             continue
         res.outcomes[seq] = "applied"
+        res.met[rule["sink_table"], e.type, key in table] += 1
         if e.type == "delete":
             table.pop(key, None)
             res.note_version(rule["sink_table"], key, seq, {})
