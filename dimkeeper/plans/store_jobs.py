@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.typed import utc_date, utc_timestamp
+from dimkeeper.operators.fold import base_events, cell_events, fold_cells
+from dimkeeper.operators.rules import initial_sinks
 from dimkeeper.plans.dimensions import CELLS, restored_cells
 from dimkeeper.plans.replay import DEFAULT_DATABASE, Replay
 from dimkeeper.session import new_work_dir
 from dimkeeper.sources import changelog, rules as rule_src, store as store_src
-from dimkeeper.store import DimensionStore, write_tables
+from dimkeeper.store import DayCopies, DimensionStore, write_tables
 
 
 def _store(spark: SparkSession, root: str | None, name: str, database: str) -> DimensionStore:
@@ -138,6 +140,41 @@ def dim_size_daily(spark: SparkSession, folder: str, store_root: str | None = No
     return out
 
 
+def copies_by_day(spark: SparkSession, folder: str, keep_days: int, database: str = DEFAULT_DATABASE) -> DayCopies:
+    """Merge the log day by day and keep the tables as they stood at the end of each of the last days.
+
+    A day reads only the tables that its changes and rules touch, in the form that the day before left.
+    """
+    days, bounds = _day_bounds(spark, folder)
+    copies = DayCopies(spark, new_work_dir(spark, "dim-days"))
+    log = Replay(spark, folder, database=database)
+    existing = {r[0] for r in initial_sinks(log.dim_cells, log.snapshot).collect()}
+    stored = log.base_cells.groupBy("sink_table", "row_key", "qualifier").agg(F.max("value").alias("value"))
+    copies.add(None, stored, existing, existing)
+    start, before = None, None
+    for day, end in zip(days, bounds):
+        live = {r["sink_table"]: r["last_cut"] for r in Replay(spark, folder, database=database, seq_below=end).live_sinks.collect()}
+        # Cuts of earlier days are in the tables already.
+        cuts = {t: cut for t, cut in live.items() if cut is not None and (start is None or cut >= start)}
+        changes = log.applied
+        if start is not None:
+            changes = changes.where(F.col("seq") >= F.lit(start))
+        if end is not None:
+            changes = changes.where(F.col("seq") < F.lit(end))
+        touched = {r[0] for r in changes.select("sink_table").distinct().collect()} | set(cuts)
+        sinks = spark.createDataFrame([(t, cuts.get(t)) for t in live if t in touched], "sink_table string, last_cut bigint")
+        events = base_events(copies.cells(before, touched)).unionByName(cell_events(changes))
+        copies.add(day, fold_cells(events, sinks), set(live), touched, before)
+        copies.keep_last(keep_days)
+        start, before = end, day
+    return copies
+
+
+def dim_store_retention(spark: SparkSession, folder: str, keep_days: int = 3, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Which stored copy holds each table at the end of each of the last days, after retiring the others."""
+    return copies_by_day(spark, folder, keep_days, database).catalog()
+
+
 def dim_backfill(spark: SparkSession, folder: str, output: str | None = None,
                  database: str = DEFAULT_DATABASE) -> DataFrame:
     """Restore what rule edits threw away or never stored: replay old store and log under the final rules.
