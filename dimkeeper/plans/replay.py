@@ -19,7 +19,7 @@ from dimkeeper.operators import envelopes as env_ops
 from dimkeeper.operators import rules as rule_ops
 from dimkeeper.operators.fold import base_events, cell_events, fold_cells
 from dimkeeper.operators.routing import route_changes, with_sink_state
-from dimkeeper.session import work_root
+from dimkeeper.session import new_work_dir
 from dimkeeper.sources import changelog, rules as rule_src, store
 
 DEFAULT_DATABASE = "shop"
@@ -68,19 +68,18 @@ class Replay:
         return _input_signature(self.spark, self.folder)
 
     def _stage(self, name: str, build) -> DataFrame:
-        """Build a step once per session and inputs, and checkpoint it.
+        """Build a step once per session and inputs, and write it as Parquet.
 
-        Checkpointing writes the step to the session's checkpoint folder (a
-        shared folder on a cluster) and cuts the lineage: later plans read it
-        instead of re-parsing JSON, and the optimizer cannot copy the parse
-        into every filter and projection that uses its columns.
+        The table lies in the session's shared working folder and cuts the lineage:
+        later plans read the columns they need instead of parsing JSON again, and the
+        optimizer cannot copy the parse into every filter and projection.
         """
-        work_root(self.spark)
         key = self._key(name, self.seq_below)
         staged = _STAGED.get(key)
         if staged is None:
-            staged = build().checkpoint(eager=True)
-            _STAGED[key] = staged
+            path = f"{new_work_dir(self.spark, 'replay')}/{name}"
+            build().write.parquet(path)
+            staged = _STAGED[key] = self.spark.read.parquet(path)
         return staged
 
     # -- inputs ---------------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dimkeeper.operators.envelopes import parse_envelopes
 from dimkeeper.operators.fold import base_events, cell_events, fold_cells
 from dimkeeper.operators.routing import route_changes
+from dimkeeper.plans.messages import message_size_quantiles
 from dimkeeper.plans.replay import Replay
 from dimkeeper.sources.changelog import decoded_messages, read_changelog
 
@@ -29,6 +30,12 @@ def test_fold_has_no_python_and_pre_aggregates(spark, sf0001):
     assert "partial_max" in plan
 
 
+def test_reports_read_only_their_columns_of_the_parsed_log(spark, sf0001):
+    plan = _plan(message_size_quantiles(spark, sf0001))
+    read = plan[plan.index("ReadSchema"):].splitlines()[0]
+    assert "n_bytes" in read and "text" not in read and "data" not in read
+
+
 def test_change_log_scan_is_pruned_and_filtered(spark, sf0001):
     raw = read_changelog(spark, sf0001).where(F.col("seq") < F.lit(10 ** 18))
     env = parse_envelopes(decoded_messages(raw, distinct=False), keep=())
