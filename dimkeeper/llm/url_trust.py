@@ -1,8 +1,9 @@
 """Allow or block URLs by rules, and hosts without a rule by the company they keep.
 
 Links between hosts carry trust and distrust: pages that trusted hosts link to are likely good,
-and hosts that link to blocked ones are likely bad. Both spread as a personalised PageRank,
-distrust against the direction of the links.
+and hosts that link to blocked ones are likely bad. Distrust is the chance that a walk along the
+links of a host ends at a blocked one, and trust the chance that a walk back along the links to it
+ends at a trusted one. So neither depends on how many other hosts have the same neighbour.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ ROUNDS = 20
 TOLERANCE = 1e-4
 #: Hosts with more than this share of their pages under one verdict of the rules pass it on.
 SEED_SHARE = 0.5
-#: A host is blocked from this much distrust on, if that is also more than its trust. A blocked
-#: host starts with one, and keeps 0.15 if it passes the rest on along links.
+#: A host is blocked from this much distrust on, if that is also more than its trust. One link in
+#: eight to fully blocked hosts is enough.
 LEAST_DISTRUST = 0.1
 
 _LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
@@ -74,24 +75,21 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank ``(host, score)`` over ``links`` from ``seeds`` ``(host, score)``.
+    """``(host, score)``: the chance to reach one of ``seeds`` ``(host, score)`` by a walk along ``links``.
 
-    A host passes DAMPING of its score on along its links; each round starts again from the
-    seeds. What a host without links would pass on stays with it.
+    The walk takes the links of a host by their weight, goes on with probability DAMPING at each
+    step, and ends at a seed, which counts by its score. A seed keeps at least its own score.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = keep(links.join(totals, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share")))
-    sources = shares.select(F.col("source").alias("host")).distinct().withColumn("links", F.lit(True))
-    seeds = keep(seeds.join(sources, "host", "left").select(
-        "host", "score", F.when(F.col("links"), F.col("score") * (1 - DAMPING)).otherwise(F.col("score")).alias("start")))
+    seeds = keep(seeds.select("host", "score"))
     if shares.isEmpty() or seeds.isEmpty():
-        return seeds.select("host", "score")
-    start = seeds.select("host", F.col("start").alias("score"))
-    now = start
+        return seeds
+    now = seeds
     for _ in range(ROUNDS):
-        passed = now.join(shares, F.col("host") == F.col("source")).select(
-            F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        after = keep(start.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score")))
+        ahead = now.join(shares, F.col("host") == F.col("target")).groupBy(F.col("source").alias("host")).agg(
+            (F.sum(F.col("score") * F.col("share")) * DAMPING).alias("score"))
+        after = keep(seeds.unionByName(ahead).groupBy("host").agg(F.max("score").alias("score")))
         moved = (after.join(now.withColumnRenamed("score", "before"), "host", "left")
                  .agg(F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0])
         now = after
@@ -104,9 +102,9 @@ def judge_hosts(ruled: DataFrame, links: DataFrame) -> DataFrame:
     """``(host, trust, distrust, host_verdict)`` from the shares of a host's pages that rules allow or block."""
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
     hosts = keep(ruled.where("host <> ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")))
-    trust = spread(links, hosts.where(F.col("allowed") > SEED_SHARE).select("host", F.col("allowed").alias("score")))
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    distrust = spread(back, hosts.where(F.col("blocked") > SEED_SHARE).select("host", F.col("blocked").alias("score")))
+    trust = spread(back, hosts.where(F.col("allowed") > SEED_SHARE).select("host", F.col("allowed").alias("score")))
+    distrust = spread(links, hosts.where(F.col("blocked") > SEED_SHARE).select("host", F.col("blocked").alias("score")))
     scored = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
               .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").fillna(0.0, ["trust", "distrust"]))
     bad = (F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") > F.col("trust"))

@@ -106,6 +106,14 @@ def test_main_text_of_pages(spark):
     assert out == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
+    bad, fine = '<a href="http://bad.net/">x</a>', '<a href="http://fine.net/">x</a>'
+    pages = [(0, "http://bad.net/", fine), (1, "http://fine.net/", "")] + [(i, f"http://farm{i}.net/", bad) for i in range(2, 32)]
+    pages += [(40, "http://news.net/", bad + fine * 19), (41, "http://ring.net/", '<a href="http://farm2.net/">x</a>')]
+    df = url_trust.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), (("block", "bad.net/"),))
+    assert {r.page_id for r in df.where("verdict = 'block'").collect()} == {0, *range(2, 32), 41}
+
+
 def test_url_rules_and_distrust_over_links(spark):
     link = '<a href="https://bad.net/x">x</a>'
     pages = [(1, "http://WWW.Bad.net/ads/1?q", ""), (2, "http://bad.net/ads/", ""), (3, "http://farm.net/a", link * 3), (4, "http://good.org/a#b", ""),
