@@ -1,8 +1,9 @@
 """Main text of web pages by scoring the tree of elements.
 
 Every paragraph gives points for its length and commas to the elements around it. The element
-with the most points, less the share of its text that is links, holds the article; siblings
-that score well too belong to it.
+with the most points, less the share of its text that is links, holds the article. Beside an article
+tag, siblings that score well too belong to it; on other pages all siblings do that are not
+mostly links, and the headings above.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 #: Elements without an end tag.
 EMPTY_TAGS = frozenset(["hr"])
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: An element with more than this share of its text in links is a list of links.
+MOST_LINKS = 0.5
+
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -67,7 +72,11 @@ class Page(HTMLParser):
             return
         self.blocks.append((self.now, text))
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        element, share = self.now if self.now.tag != "p" else self.now.parent, 1.0
+        element, share = self.now, 1.0
+        if element.tag == "p":
+            element.chars += len(text)
+            element.link_chars += links
+            element = element.parent
         while element is not None:
             element.points += points * share
             element.chars += len(text)
@@ -134,8 +143,16 @@ def main_text(html: str) -> str:
     # An article tag names the article. Among equals, the inner element comes first.
     named = [e for e in holders.values() if e.tag in ("article", "main")]
     best = max(named or holders.values(), key=_score)
-    least = max(3.0, 0.2 * _score(best))
-    siblings = {id(e) for e in holders.values() if e.parent is best.parent and e.tag not in ("li", "ul", "ol") and _score(e) >= least}
+    if named:
+        least = max(3.0, 0.2 * _score(best))
+        siblings = {id(e) for e in holders.values() if e.parent is best.parent and e.tag not in ("li", "ul", "ol") and _score(e) >= least}
+    else:
+        around, at = set(), best.parent
+        while at is not None:
+            around.add(id(at))
+            at = at.parent
+        siblings = {id(e) for e in holders.values() if e.link_chars <= MOST_LINKS * e.chars
+                    and (e.parent is best.parent or e.tag in HEADINGS and id(e.parent) in around)}
     siblings.add(id(best))
 
     def kept(element: Element | None) -> bool:

@@ -106,6 +106,13 @@ def test_main_text_of_pages(spark):
     assert out == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_pages_built_of_divs_keep_titles_and_short_paragraphs():
+    long = "A sentence of the story, with some commas, and more words to read. " * 8
+    page = (f"<body><h1>Top</h1><div><div>Title</div><div><a href=/>One</a> <a href=/>Two</a></div><div><p>{long}</p><p>{long}</p></div>"
+            f"<p><a href=/>More stories</a></p><div>{long[:66]}</div><p>The end.</p></div></body>")
+    assert html_text.main_text(page).split("\n") == ["Top", "Title", long.strip(), long.strip(), long[:66].strip(), "The end."]
+
+
 def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
     bad, fine = '<a href="http://bad.net/">x</a>', '<a href="http://fine.net/">x</a>'
     pages = [(0, "http://bad.net/", fine), (1, "http://fine.net/", "")] + [(i, f"http://farm{i}.net/", bad) for i in range(2, 32)]
