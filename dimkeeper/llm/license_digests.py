@@ -2,16 +2,19 @@
 
 Texts that differ only in case, punctuation, copyright lines or equivalent spellings get one
 canonical form. The digests of whole documents, paragraphs and lines in that form are joined
-with those of known licence texts.
+with those of known licence texts, and so are those of passages that begin like a known text and
+are as long.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from hashlib import sha256
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -26,6 +29,10 @@ EQUIVALENT_WORDS = (("licence", "license"), ("licences", "licenses"), ("licenced
 _REPLACED = {word.split()[0] for word, _ in EQUIVALENT_WORDS}
 _WORD = re.compile(r"[^\W_]+")
 _PARAGRAPH = re.compile(r"\n\s*\n")
+#: The clause of BSD licences that names the holder.
+_NAMED_HOLDER = re.compile(r"\bneither the names? of .{1,200}? nor the names of (?:its|their|any) contributors\b")
+#: Known texts of this many words or more are also found inside of paragraphs or across them, by their first words.
+OPENING_WORDS = 8
 #: A line that states who holds the copyright since when.
 _COPYRIGHT = re.compile(r"[\W_]*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)\s*\d)|\s*©")
 
@@ -65,10 +72,33 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 
+#: Where the terms begin and end in a full text that has a title before them or advice on their use after them.
+TERMS = {"Apache-2.0": ("1. Definitions.", "\n   END OF TERMS"), "GPL-2.0": ("The licenses for most", "END OF TERMS"),
+         "GPL-3.0": ("The GNU General Public License is a free", "END OF TERMS"), "LGPL-3.0": ("This version of the GNU Lesser", None),
+         "MPL-2.0": ("1. Definitions", "Exhibit A - "), "CC0-1.0": ("The laws of most", None), "CC-BY-SA-4.0": ("By exercising the", None)}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licences and their full texts, with and without what stands around the terms, and lists with and without numbers."""
+    found = [("MIT", MIT_TEXT), ("MIT", "MIT License\n\n" + MIT_TEXT)]
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        name, text = path.stem, path.read_text("utf-8")
+        found.append((name, text))
+        if name in TERMS:
+            start, end = TERMS[name]
+            found.append((name, text[text.index(start) : text.index(end) if end else None]))
+        elif name.startswith("BSD"):
+            found.append((name, re.sub(r"(?m)^\d\. ", "", text)))
+        elif name == "ISC":
+            found.append((name, text.replace("and/or", "and")))
+    return found
+
+
 def known_texts(spark: SparkSession) -> DataFrame:
-    """``(license, restricted, text)``: one-line notices of common licences, and the MIT licence in full."""
+    """``(license, restricted, text)``: one-line notices of common licences, and full texts of most."""
     rows = [(name, restricted, f"{lead} {called}") for name, restricted, names in LICENSES for called in names for lead in LEADS]
-    rows += [("MIT", False, MIT_TEXT), ("MIT", False, "MIT License\n\n" + MIT_TEXT)]
+    limits = {name: restricted for name, restricted, _ in LICENSES}
+    rows += [(name, limits[name], text) for name, text in full_texts()]
     rows += [(name, restricted, f"SPDX-License-Identifier: {name}") for name, restricted, _ in LICENSES]
     return spark.createDataFrame(rows, "license string, restricted boolean, text string")
 
@@ -77,6 +107,8 @@ def canonical(text: str) -> str:
     """Words of a text in lower case between single blanks, without copyright lines, spelled one way."""
     words = [word for line in text.lower().split("\n") if not _COPYRIGHT.match(line) for word in _WORD.findall(line)]
     form = " ".join(words)
+    if " nor the names of " in form:
+        form = _NAMED_HOLDER.sub("neither the name of the copyright owner nor the names of its contributors", form)
     if _REPLACED.isdisjoint(words):
         return form
     form = f" {form} "
@@ -85,37 +117,59 @@ def canonical(text: str) -> str:
     return form.strip()
 
 
-def parts_of(text: str) -> dict[str, bool]:
-    """Canonical forms of a text, its paragraphs and its lines, and whether each is the whole text."""
+def openings_of(texts: Iterable[str]) -> dict[str, set[int]]:
+    """First words of long texts in canonical form, and the lengths of the texts that begin with them."""
+    found: dict[str, set[int]] = {}
+    for form in map(canonical, texts):
+        words = form.split(" ", OPENING_WORDS)
+        if len(words) > OPENING_WORDS:
+            found.setdefault(" ".join(words[:OPENING_WORDS]), set()).add(len(form))
+    return found
+
+
+def parts_of(text: str, openings: dict[str, set[int]]) -> dict[str, bool]:
+    """Canonical forms of a text, its paragraphs, its lines and what may be a long known text in it, and whether each is the whole text."""
     forms = dict.fromkeys(map(canonical, text.split("\n")), False)
     paragraphs = _PARAGRAPH.split(text)
     if len(paragraphs) > 1:
         forms |= dict.fromkeys(map(canonical, paragraphs), False)
-    forms[canonical(text)] = True
+    whole = canonical(text)
+    padded = f" {whole} "
+    for opening, lengths in openings.items():
+        at = padded.find(f" {opening} ") + 1
+        while at:
+            forms |= {padded[at : at + n]: False for n in lengths if padded[at + n : at + n + 1] == " "}
+            at = padded.find(f" {opening} ", at) + 1
+    forms[whole] = True
     forms.pop("", None)
     return forms
 
 
-@arrow_udf(T.ArrayType(T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("whole", T.BooleanType())])))
-def digests(column: pa.Array) -> pa.Array:
-    """SHA-256 digests of the canonical forms in each text."""
-    kind = pa.list_(pa.struct([("digest", pa.binary()), ("whole", pa.bool_())]))
-    return pa.array([[(sha256(form.encode()).digest(), whole) for form, whole in parts_of(value.as_py() or "").items()]
-                     for value in column], kind)
+def digests(text: str, openings: dict[str, set[int]] | None = None) -> Column:
+    """SHA-256 digests of the canonical forms in each text of a column."""
+    @arrow_udf(T.ArrayType(T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("whole", T.BooleanType())])))
+    def of(column: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("digest", pa.binary()), ("whole", pa.bool_())]))
+        return pa.array([[(sha256(form.encode()).digest(), whole) for form, whole in parts_of(value.as_py() or "", openings or {}).items()]
+                         for value in column], kind)
+
+    return of(text)
 
 
 def license_scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     """``(doc_id, licenses, restricted, whole_text)`` for every document.
 
-    ``licenses`` lists the licences whose known text is the document, a paragraph or a line of it,
+    ``licenses`` lists the licences whose known text is the document, a paragraph or a line of it, or
+    a longer passage anywhere in it,
     ``restricted`` tells whether one of them is, and ``whole_text`` whether the document is nothing
     else. A text that is null, or empty in canonical form, has none. Rows equal in id and text
     get the same answer each.
     """
     whole = F.element_at(F.filter(digests("text"), lambda part: part["whole"]), 1)["digest"]
+    openings = openings_of(row.text for row in known.select("text").where("text is not null").toLocalIterator())
     known = known.select("license", "restricted", whole.alias("digest")).where("digest is not null").distinct()
     key = F.struct(F.xxhash64("doc_id", "text"), F.xxhash64("text", "doc_id", F.lit(1))).alias("key")
-    parts = documents.select(key, F.explode(digests("text")).alias("part")).select("key", "part.*")
+    parts = documents.select(key, F.explode(digests("text", openings)).alias("part")).select("key", "part.*")
     found = parts.join(broadcast_if_small(known), "digest").groupBy("key").agg(
         F.array_sort(F.collect_set("license")).alias("licenses"), F.max("restricted").alias("restricted"), F.max("whole").alias("whole_text"))
     rows = documents.select("doc_id", key)

@@ -141,6 +141,16 @@ def test_licences_in_any_spelling(spark):
     assert out == {0: (["Apache-2.0"], False), 1: (["MIT"], True), 2: ([], False), 3: ([], False), 4: ([], False)}
 
 
+def test_full_licence_texts_alone_and_inside_documents(spark):
+    full = license_digests.full_texts()
+    bsd = dict(full[::-1])["BSD-3-Clause"].replace("the copyright holder nor", "Some Company, Inc. nor")
+    texts = [text for _, text in full] + [f"A tool.\n\n{text}\n\nThe end." for _, text in full] + [bsd, license_digests.MIT_TEXT.replace("\n\n", " ")[:-9]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: (r.licenses, r.whole_text) for r in license_digests.license_scan(df, license_digests.known_texts(spark)).collect()}
+    want = [([name], whole) for whole in (True, False) for name, _ in full] + [(["BSD-3-Clause"], True), ([], False)]
+    assert out == dict(enumerate(want))
+
+
 def test_repeated_passages(documents, rows):
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
