@@ -193,6 +193,12 @@ def test_dropped_lines_keep_rows_and_columns(documents, rows):
     assert {line for line, n in twice.items() if n > 1} <= {line for r in rows if r[0] == 7 for line in (r[1] or "").split("\n")}
 
 
+def test_short_lines_of_several_words_go_as_exact_copies(spark):
+    texts = ["All rights reserved.\nYes.\n}\n\nOne", "All rights reserved. \nYes.\n}\n\nAll rights reserved!", "Two\nAll rights reserved."]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_lines_dropped) for r in out} == {0: (texts[0], 0), 1: ("Yes.\n}\n\nAll rights reserved!", 1), 2: ("Two", 1)}
+
+
 def test_every_window_with_few_substitutions_meets_a_seed():
     for n in (13, 15, 20):
         for gone in combinations(range(n), n // 5):
