@@ -25,6 +25,8 @@ from .text_arrays import Texts, mix, texts_of
 #: Positions that count (1) and that may differ (0). One of these fits any stretch of MIN_WORDS
 #: or more with at most one substitution in five words.
 SEEDS = ("11111", "111101", "111011", "110111", "101111")
+#: An item with fewer words than a seed is looked up as a whole.
+WHOLE = ("1", "11", "111", "1111")
 #: Equal words per compared words, and the least length of a stretch; a shorter item must occur whole.
 SIMILARITY = 0.8
 MIN_WORDS = 13
@@ -40,18 +42,18 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return texts.hashes(starts, ends), text
 
 
-def _seed_hashes(words: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each seed, the positions where it fits into a text and their hashes."""
-    for number, seed in enumerate(SEEDS):
+def _seed_hashes(words: np.ndarray, text: np.ndarray, seeds: tuple[str, ...]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each seed with the positions where it fits into a text and their hashes."""
+    for seed in seeds:
         n = len(words) - len(seed) + 1
         if n <= 0:
             continue
-        total = np.full(n, number, np.uint64)
+        total = np.full(n, int(seed, 2), np.uint64)
         for i, mark in enumerate(seed):
             if mark == "1":
                 total = (total + words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15 + 2 * i)
         inside = np.flatnonzero(text[:n] == text[len(seed) - 1 :])
-        yield inside, mix(total[inside])
+        yield seed, inside, mix(total[inside])
 
 
 @dataclass
@@ -65,9 +67,18 @@ class Benchmark:
     def bounds(self) -> np.ndarray:
         return np.searchsorted(self.item, np.arange(self.item[-1] + 2 if len(self.item) else 1))
 
+    @cached_property
+    def used(self) -> tuple[str, ...]:
+        """The seeds, and those for whole items of the lengths that occur."""
+        sizes = set(np.diff(self.bounds).tolist())
+        return SEEDS + tuple(seed for seed in WHOLE if len(seed) in sizes)
+
     @cached_property
     def seeds(self) -> tuple[np.ndarray, np.ndarray]:
-        found = list(_seed_hashes(self.words, self.item))
+        sizes, found = np.diff(self.bounds), []
+        for seed, at, hashes in _seed_hashes(self.words, self.item, self.used):
+            fits = sizes[self.item[at]] == len(seed) if seed in WHOLE else slice(None)
+            found.append((at[fits], hashes[fits]))
         if not found:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         at, hashes = (np.concatenate(side) for side in zip(*found))
@@ -107,7 +118,7 @@ def leaks_of(texts: Texts, benchmark: Benchmark) -> Iterator[tuple[int, int, int
         return
     flags = benchmark.may_hold
     found = []
-    for at, own in _seed_hashes(words, text):
+    for _, at, own in _seed_hashes(words, text, benchmark.used):
         likely = flags[own >> benchmark.shift(flags)]
         at, own = at[likely], own[likely]
         first, last = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")

@@ -216,6 +216,12 @@ def test_leaks_with_substitutions(spark):
     assert decontamination.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_items_of_few_words_leak_only_whole(spark):
+    docs = spark.createDataFrame([(1, "It is Paris, of course"), (2, "the red fox, jumps and the red dog jumps"), (3, "forty"), (4, "Forty-two")], "doc_id long, text string")
+    bench = spark.createDataFrame([(10, "paris"), (11, "forty two"), (12, "The red fox jumps"), (13, "red dog jumps high")], "item_id long, text string")
+    assert got(decontamination.benchmark_leaks(docs, bench)) == Counter([(1, 10, 2, 1, 1), (2, 12, 0, 4, 4), (4, 11, 0, 2, 2)])
+
+
 def test_tokens_equal_the_reference_encoder(documents, rows):
     from tokenizers import Tokenizer
 
