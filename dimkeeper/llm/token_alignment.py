@@ -3,13 +3,11 @@
 Equal texts are aligned once, however many documents hold them. Where both tokenizers end a token,
 a group ends; two tokens are linked if they share a byte. Counts over the corpus then show which
 token of the second vocabulary mostly stands for one of the first.
-
-Both vocabularies keep a single blank together with the word after it, so no token crosses such
-a blank. Texts are cut there, and a piece met before is looked up instead of aligned again.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,11 +19,9 @@ from pyspark.sql import functions as F
 
 from dimkeeper.session import new_work_dir
 
-from .byte_bpe import Codec, pieces_of, tokenizer_path
-
-#: Pieces whose alignment a Python worker remembers; further pieces are aligned each time.
-REMEMBERED_PIECES = 100_000
-#: Characters aligned together.
+#: How texts are cut before byte-level BPE.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters encoded together.
 GROUP_CHARS = 1 << 19
 #: Pairs of tokens whose counts are sent to every executor; rarer ones are joined by shuffle.
 SHARED_PAIRS = 500_000
@@ -34,73 +30,59 @@ _ALIGNED = ("digest string, copies long, groups string, n_a long, n_b long, n_gr
             "pairs array<struct<a: int, b: int, n: int>>")
 
 
-def align(text: bytes, a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[str, int, bytes] | None:
-    """Groups as ``a1,a2|b1;a3|b2``, the number of ``a`` tokens, and the links as 64-bit integers (a above b).
+class Side:
+    """One vocabulary: the bytes of each token, their number, and its id as written within and at the end of a group."""
 
-    None if either side does not spell ``text``.
-    """
-    if b"".join([a_bytes[i] for i in a]) != text or b"".join([b_bytes[i] for i in b]) != text:
-        return None
-    groups, links = [], []
-    i = j = from_a = from_b = end_a = end_b = 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        left_a, left_b = end_a + len(a_bytes[a[i]]), end_b + len(b_bytes[b[j]])
-        if left_a <= left_b:
-            i, end_a = i + 1, left_a
-        if left_b <= left_a:
-            j, end_b = j + 1, left_b
-        if left_a == left_b:
-            groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-            from_a, from_b = i, j
-    return ";".join(groups), len(a), np.array(links, np.int64).tobytes()
+    def __init__(self, token_bytes: list[bytes], end: str):
+        self.bytes = token_bytes
+        self.lengths = np.array([len(b) for b in token_bytes], np.int64)
+        self.names = np.array([f"{i}{mark}" for mark in (",", end) for i in range(len(token_bytes))], object)
+
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        return b"".join(map(self.bytes.__getitem__, ids)) == text
 
 
 class Aligner:
-    """Two vocabularies and the pieces already aligned: a byte-level BPE file and a sentencepiece model."""
+    """A byte-level BPE vocabulary, given by its ranks, and a sentencepiece model."""
 
-    def __init__(self, byte_file: str, piece_file: str):
+    def __init__(self, rank_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
-
-        self.a = Codec(byte_file)
-        self.b = SentencePieceProcessor(model_file=piece_file)
-        names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        self.b_bytes = [bytes([int(name[3:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
-                        for i, name in enumerate(names)]
-        self.cuts = not any("▁" in name.lstrip("▁") for name in names)
-        self.known: dict[str, tuple[str, int, bytes] | None] = {}
-
-    def align(self, texts: list[str]) -> list[tuple[str, int, int, int, np.ndarray] | None]:
-        """Groups, numbers of tokens of both sides and of groups, and links of a blank and each text."""
-        cut = []
-        for text in texts:
-            pieces = pieces_of(text) if self.cuts else [text]
-            cut.append([" " + pieces[0], *pieces[1:]] if text else [])
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        ids_a = self.a.tokenizer.encode_batch(new, add_special_tokens=False) if new else []
-        ids_b = self.b.encode([piece[1:] for piece in new], num_threads=1) if new else []  # it adds the blank
-        own = {piece: align(piece.encode(), a.ids, b, self.a.token_bytes, self.b_bytes)
-               for piece, a, b in zip(new, ids_a, ids_b, strict=True)}
-        out = [self._joined([own[p] if p in own else self.known[p] for p in pieces]) for pieces in cut]
-        for piece in new[: max(0, REMEMBERED_PIECES - len(self.known))]:
-            if len(piece) <= 40:
-                self.known[piece] = own[piece]
-        return out
-
-    @staticmethod
-    def _joined(parts: list) -> tuple[str, int, int, int, np.ndarray] | None:
-        if not parts or None in parts:
-            return None
-        groups = ";".join([part[0] for part in parts])
-        links = np.frombuffer(b"".join([part[2] for part in parts]), np.int64)
-        n_a, n_groups = sum([part[1] for part in parts]), groups.count("|")
-        # Within a group each further token of either side adds one link.
-        return groups, n_a, len(links) + n_groups - n_a, n_groups, links
+        from tiktoken import Encoding
+
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranked = Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.model = SentencePieceProcessor(model_file=piece_file)
+        names = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
+        self.a = Side(sorted(ranks, key=ranks.get), "|")
+        self.b = Side([bytes([int(name[3:-1], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
+                       for i, name in enumerate(names)], ";")
+
+    def align(self, text: str) -> tuple[str, int, int, int, np.ndarray]:
+        """Groups of a blank and ``text`` as ``a1,a2|b1;a3|b2``, numbers of ``a``, ``b`` and groups, and all links.
+
+        A link is a 64-bit integer, ``a`` above ``b``.
+        """
+        spelt, a, b = f" {text}".encode(), self.ranked.encode_ordinary(f" {text}"), self.model.encode(text)  # adds the blank
+        if not text or not self.a.spells(a, spelt) or not self.b.spells(b, spelt):
+            return "", 0, 0, 0, np.zeros(0, np.int64)
+        a, b = np.array(a), np.array(b)
+        end_a, end_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        ends = np.zeros((2, len(spelt) + 1), bool)
+        ends[0, end_a] = ends[1, end_b] = True
+        # Between two neighbouring ends of either side lies one piece of text, which one token of each side covers.
+        at = np.flatnonzero(ends[0] | ends[1])
+        before = np.cumsum(ends, axis=1) - ends
+        links = a[before[0, at]] << 32 | b[before[1, at]]
+        closes = ends[1, end_a], ends[0, end_b]
+        order = np.argsort(np.concatenate([2 * (np.cumsum(c) - c) + side for side, c in enumerate(closes)]), kind="stable")
+        names = np.concatenate([side.names[ids + len(side.bytes) * c] for side, ids, c in zip((self.a, self.b), (a, b), closes)])
+        return "".join(names[order].tolist())[:-1], len(a), len(b), int(closes[0].sum()), links
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_file: str, piece_file: str) -> Aligner:
-    return Aligner(byte_file, piece_file)
+def aligner(rank_file: str, piece_file: str) -> Aligner:
+    return Aligner(rank_file, piece_file)
 
 
 def _grouped(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -113,19 +95,18 @@ def _grouped(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             start, size = i + 1, 0
 
 
-def aligned_texts(texts: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+def aligned_texts(texts: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
     """``digest`` and ``copies`` of each text with its groups, numbers of tokens, groups and links, and linked pairs.
 
     A pair ``(a, b, n)`` occurs ``n`` times in the text. Empty texts, and texts that a tokenizer does not
     spell byte by byte, have no tokens.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = aligner(byte_file, piece_file)
+        own = aligner(rank_file, piece_file)
         for whole in batches:
             for batch in _grouped(whole):
-                found = own.align(batch["text"].to_pylist())
-                nothing = ("", 0, 0, 0, np.zeros(0, np.int64))
-                groups, n_a, n_b, n_groups, links = zip(*[f or nothing for f in found], strict=True)
+                found = [own.align(text) for text in batch["text"].to_pylist()]
+                groups, n_a, n_b, n_groups, links = zip(*found, strict=True)
                 pairs, times = zip(*[np.unique(x, return_counts=True) for x in links], strict=True)
                 ends = np.cumsum([0, *map(len, pairs)])
                 packed = np.concatenate(pairs)
@@ -183,7 +164,7 @@ def link_sums(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                                         F.sum(F.col("n") * F.col("count")).alias("count_sum"))
 
 
-def align_documents(documents: DataFrame, byte_file: str, piece_file: str, digest_groups: bool = False) -> DataFrame:
+def align_documents(documents: DataFrame, rank_file: str, piece_file: str, digest_groups: bool = False) -> DataFrame:
     """``doc_id`` of every row with ``n_a, n_b, n_groups, n_links, n_best, count_sum`` and ``groups``.
 
     ``n_best`` counts the links whose pair is in most documents of all with the same ``a``, and ``count_sum`` adds up
@@ -193,7 +174,7 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str, diges
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     distinct = texts.groupBy("text").agg(F.count("*").alias("copies")).withColumn("digest", F.sha2("text", 256))
-    aligned = aligned_texts(distinct, byte_file, piece_file)
+    aligned = aligned_texts(distinct, rank_file, piece_file)
     if digest_groups:
         aligned = aligned.withColumn("groups", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise(""))
     aligned = _stored(aligned, "aligned-texts")
@@ -205,7 +186,6 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str, diges
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, with a digest of its groups."""
-    byte_file = tokenizer_path()
-    aligned = align_documents(spark.read.parquet(f"{folder}/documents.parquet"), byte_file,
-                              os.path.join(os.path.dirname(byte_file), "piece_bpe_32k.model"), digest_groups=True)
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    aligned = align_documents(spark.read.parquet(f"{folder}/documents.parquet"), *files, digest_groups=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
