@@ -38,16 +38,6 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def pieces_of(text: str) -> list[str]:
-    """``text`` cut before single blanks between other characters."""
-    if not text:
-        return []
-    pieces = text.split(" ")
-    if any(not p or p[0].isspace() or p[-1].isspace() for p in pieces):
-        pieces = _CUT.split(text)
-    return [pieces[0], *[" " + p for p in pieces[1:]]]
-
-
 class Codec:
     """A tokenizer file, the pieces already encoded with it, and the bytes of each token."""
 
@@ -70,7 +60,7 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of 32-bit integers."""
-        cut = [pieces_of(text) for text in texts]
+        cut = [self._pieces(text) for text in texts]
         new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
         own = {}
         for at in range(0, len(new), CALL_PIECES):
@@ -88,6 +78,15 @@ class Codec:
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        if not text:
+            return []
+        pieces = text.split(" ")
+        if any(not p or p[0].isspace() or p[-1].isspace() for p in pieces):
+            pieces = _CUT.split(text)
+        return [pieces[0], *[" " + p for p in pieces[1:]]]
+
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
