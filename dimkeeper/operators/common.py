@@ -23,13 +23,14 @@ def seq_or_min(col: Column) -> Column:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
 
-    The table is cached so that the check and the join read it once.  Above
-    the bound the table is returned unhinted and Spark plans a shuffle join
-    (with AQE splitting skewed partitions).
+    Its rows are fetched for the check, one more than allowed at most, and the
+    join takes them from there: nothing stays cached, and the plan of the table
+    is not run again.  Above the bound the table is returned unhinted and Spark
+    plans a shuffle join (with AQE splitting skewed partitions).
     """
-    df = df.cache()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
+    rows = df.limit(max_rows + 1).toArrow()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     return df
 
 

@@ -104,8 +104,8 @@ def _day_bounds(spark: SparkSession, folder: str) -> tuple[list[dt.date], list[i
 def dim_merge_day(spark: SparkSession, folder: str, day: str = "2026-03-05", store_root: str | None = None,
                   database: str = DEFAULT_DATABASE) -> DataFrame:
     """Merge one day of changes into the tables as stored at the end of the
-    previous day (a daily batch); only the tables touched that day are
-    rewritten. Messages from before the day that the store lacks are merged
+    previous day (a daily batch); only the cells changed that day are
+    written. Messages from before the day that the store lacks are merged
     first, so days can be merged one after another into one store."""
     d = dt.date.fromisoformat(day)
     start = first_seq_at(spark, folder, f"{d} 00:00:00")
@@ -132,7 +132,7 @@ def dim_size_daily(spark: SparkSession, folder: str, store_root: str | None = No
     ids = replay_into_store(spark, folder, store, bounds=cut)
     frames = []
     for day, batch_id in zip(days, ids):
-        frames.append(store.catalog(batch_id).select(
+        frames.append(store.table_sizes(batch_id).select(
             F.lit(day).cast("date").alias("day"), "sink_table", "n_rows", "n_cells"))
     out = frames[0]
     for f in frames[1:]:

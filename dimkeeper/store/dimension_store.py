@@ -1,30 +1,35 @@
-"""A dimension store kept as Parquet snapshots, one folder per batch.
+"""A dimension store kept as Parquet layers, one per batch.
 
-Parquet tables cannot be updated in place, so each batch ``N`` writes, under
-``<root>/batches/<N>/``:
+Parquet tables cannot be updated in place. Each dimension table is therefore dealt
+out over buckets by row key, and batch ``N`` writes, under ``<root>/batches/<N>/``:
 
-* ``cells/sink_table=<t>/``: the full new content of every table the batch
-  touched: ``row_key, qualifier, value, seq``, plus one ``qualifier``-null
-  row per deleted row key (its tombstone, the seq of its last delete);
-* ``rejects/``: the batch's refused messages;
+* ``cells/sink_table=<t>/``: the cells that the batch wrote, sorted by bucket,
+  ``bucket, row_key, qualifier, value, seq``, plus one ``qualifier``-null row per deleted row
+  key (its tombstone, the seq of its last delete);
+* ``rejects/``: the batch's refused messages, and rules that came too late;
 * ``rules/`` and ``sinks/``: the rule history and the tables that existed
   before the log, saved so that a restart does not read the preload again;
 * ``staged/``: the batch's parsed messages;
 * ``scope/``: the newest message applied so far, and the first batch whose messages this one judged;
-* ``catalog/``: one row per existing table with its family, the batch whose
-  ``cells`` folder holds it, and its row and cell counts.
+* ``catalog/``: one row per existing table with its family, its last drop or emptying, and
+  the batches whose layers make up each of its buckets.
+
+A change to one row writes one small file, whatever the size of the table.
+Reading merges the layers. A bucket with MOST_LAYERS of them is merged by the next batch that
+changes it, so each bucket is rewritten only now and then.
 
 The catalog is written last; a batch counts as committed once its catalog
 folder has Spark's ``_SUCCESS`` marker.  A batch reads only the latest
 committed batch older than itself, so running a batch again (after a failure
 mid-write, or a replay of a streaming micro-batch) writes the same files.
-Older snapshots are never deleted by a batch, so a replay always finds its
-inputs.
 
 A rule change can arrive after data that it should have routed. The batch that
 brings it then starts from the last snapshot older than the rule and applies the
 staged messages since then again, so the result does not depend on how the inputs
 are cut into batches. The store as it was before the log is kept in ``<root>/base``.
+This takes every message ever read. With ``keep_batches``, messages and layers that only
+older batches need are removed; a rule that comes later than that holds for the messages that
+are left, and is reported among the rejects.
 
 Each cell keeps the seq of the write that set it, and each deleted key its
 tombstone, which makes merging order-insensitive: see
@@ -35,12 +40,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dimkeeper.operators import rules as rule_ops
+from dimkeeper.operators.common import seq_or_min
 from dimkeeper.operators.envelopes import admission, parse_envelopes
 from dimkeeper.operators.fold import base_events, cell_events, fold_cells
 from dimkeeper.operators.routing import route_changes, with_sink_state
@@ -55,6 +62,13 @@ IMAGE_SCHEMA = ("seq bigint, op string, source_table string, sink_table string,
 PRELOAD_SCHEMA = ("source_table string, sink_table string, sink_columns string, sink_family string, "
                   "sink_row_key string, op string")
 REJECT_REASONS = ["malformed", "bad_payload", "missing_row_key", "no_sink"]
+#: Reason under which a rule is reported that came after the messages it should have routed were removed.
+LATE_RULE = "late_rule"
+
+LAYER_SCHEMA = "bucket int, row_key string, qualifier string, value string, seq bigint, sink_table string"
+CATALOG_SCHEMA = "sink_table string, family string, last_cut bigint, layers map<int, array<bigint>>"
+#: Layers of a bucket from which on the next change merges them.
+MOST_LAYERS = 8
 
 
 def write_tables(cells: DataFrame, path: str) -> None:
@@ -71,12 +85,20 @@ class BatchResult:
 
 
 class DimensionStore:
-    """Batches of changes folded into versioned dimension snapshots."""
+    """Batches of changes folded into versioned dimension snapshots.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "shop"):
+    ``buckets`` counts for a new store; an existing one keeps its own. ``keep_batches`` is the number of batches that a
+    rule may come late; without it everything is kept. Only what this object wrote itself is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str = "shop", buckets: int = 16,
+                 keep_batches: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.buckets = buckets
+        self.keep_batches = keep_batches
+        self._made: set[tuple[int, str]] = set()
 
     # -- layout -----------------------------------------------------------------
     def _batch_dir(self, batch_id: int) -> str:
@@ -85,14 +107,21 @@ class DimensionStore:
     def _part(self, batch_id: int, name: str) -> str:
         return f"{self._batch_dir(batch_id)}/{name}"
 
+    def _file_system(self, folder: str):
+        """Hadoop's file system API and path of a folder."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _is_written(self, folder: str) -> bool:
+        fs, marker = self._file_system(f"{folder}/_SUCCESS")
+        return fs.exists(marker)
+
     def _batches(self) -> Iterator[int]:
-        """Committed batch ids, newest first, through Hadoop's file system API."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        base = path(f"{self.root}/batches")
-        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """Committed batch ids, newest first."""
+        fs, base = self._file_system(f"{self.root}/batches")
         names = [status.getPath().getName() for status in fs.listStatus(base)] if fs.exists(base) else []
         for name in sorted(filter(str.isdigit, names), reverse=True):
-            if fs.exists(path(f"{self.root}/batches/{name}/catalog/_SUCCESS")):
+            if self._is_written(self._part(int(name), "catalog")):
                 yield int(name)
 
     def last_committed(self, before: int | None = None) -> int | None:
@@ -107,44 +136,60 @@ class DimensionStore:
         return None if last is None else self._scope(last)["max_seq"]
 
     def _snapshot_before(self, seq: int | None, latest: int | None) -> int | None:
-        """The last snapshot that holds no message newer than ``seq``, null if only the store before the log does."""
+        """The last snapshot that holds no message newer than ``seq``, null if only the store before the log does.
+
+        If that one is no longer kept, the oldest that is.
+        """
         found = latest
         while found is not None and seq is not None:
             scope = self._scope(found)
             if scope["max_seq"] is None or scope["max_seq"] < seq:
                 break
-            found = self.last_committed(before=scope["first_batch"])
+            older = self.last_committed(before=scope["first_batch"])
+            if not self._is_written(f"{self.root}/base" if older is None else self._part(older, "staged")):
+                break
+            found = older
         return found
 
     # -- reading ------------------------------------------------------------------
     def catalog(self, batch_id: int | None = None) -> DataFrame:
+        """``sink_table, family, last_cut, layers`` of every existing table; ``layers`` lists the batches of each bucket."""
         b = self.last_committed() if batch_id is None else batch_id
         if b is None:
-            return self.spark.createDataFrame(
-                [], "sink_table string, family string, data_batch bigint, n_rows bigint, n_cells bigint")
+            return self.spark.createDataFrame([], CATALOG_SCHEMA)
         return self.spark.read.parquet(self._part(b, "catalog"))
 
-    def _stored_cells(self, catalog_rows: list, with_tombstones: bool) -> DataFrame:
-        by_batch: dict[int, list[str]] = {}
-        for row in catalog_rows:
-            if row["data_batch"] is not None:
-                by_batch.setdefault(int(row["data_batch"]), []).append(row["sink_table"])
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("row_key"), F.lit(self.buckets)).cast("int")
+
+    def _layers(self, wanted: dict[tuple[str, int], list[int]]) -> DataFrame:
+        """Rows of all layers of some buckets of tables, tombstones included."""
+        by_batch: dict[int, dict[str, list[int]]] = {}
+        for (sink, bucket), batches in wanted.items():
+            for b in batches:
+                by_batch.setdefault(b, {}).setdefault(sink, []).append(bucket)
         out = self.spark.createDataFrame([], CELL_SCHEMA)
-        for b, sinks in sorted(by_batch.items()):
-            base = self._part(b, "cells")
-            df = (self.spark.read.schema("row_key string, qualifier string, value string, seq bigint, sink_table string")
-                  .option("basePath", base).parquet(*[f"{base}/sink_table={s}" for s in sinks]))
-            out = out.unionByName(df.select("sink_table", "row_key", "qualifier", "value", "seq"))
-        if not with_tombstones:
-            out = out.where(F.col("qualifier").isNotNull())
+        for b, places in sorted(by_batch.items()):
+            # Spark lists only the folders of these tables, and skips the blocks of other buckets.
+            mine = reduce(Column.__or__, ((F.col("sink_table") == sink) & F.col("bucket").isin(own) for sink, own in places.items()))
+            out = out.unionByName(self.spark.read.schema(LAYER_SCHEMA).parquet(self._part(b, "cells")).where(mine).drop("bucket"))
         return out
 
     def cells(self, batch_id: int | None = None) -> DataFrame:
         """``sink_table, row_key, qualifier, value, seq`` of every existing table."""
-        b = self.last_committed() if batch_id is None else batch_id
-        if b is None:
-            return self.spark.createDataFrame([], CELL_SCHEMA)
-        return self._stored_cells(self.catalog(b).collect(), with_tombstones=False)
+        tables = self.catalog(batch_id).collect()
+        live = self.spark.createDataFrame([(t["sink_table"], t["last_cut"]) for t in tables], "sink_table string, last_cut bigint")
+        buckets = {(t["sink_table"], b): batches for t in tables for b, batches in t["layers"].items()}
+        merged = fold_cells(self._layers({at: batches for at, batches in buckets.items() if len(batches) > 1}), live)
+        # A bucket with one layer needs no merge, only the writes since its table was last emptied.
+        alone = self._layers({at: batches for at, batches in buckets.items() if len(batches) == 1}).join(F.broadcast(live), "sink_table")
+        alone = alone.where(F.col("qualifier").isNotNull() & (F.col("last_cut").isNull() | (seq_or_min(F.col("seq")) > F.col("last_cut"))))
+        return merged.unionByName(alone.drop("last_cut"))
+
+    def table_sizes(self, batch_id: int | None = None) -> DataFrame:
+        """``sink_table, n_rows, n_cells`` of every existing table, empty ones included."""
+        sizes = self.cells(batch_id).groupBy("sink_table").agg(F.countDistinct("row_key").alias("n_rows"), F.count("*").alias("n_cells"))
+        return self.catalog(batch_id).select("sink_table").join(sizes, "sink_table", "left").fillna(0, ["n_rows", "n_cells"])
 
     def rejects(self) -> DataFrame:
         """Rejects of all committed batches, each seq once."""
@@ -181,7 +226,9 @@ class DimensionStore:
                 base_cells = spark.createDataFrame([], BASE_SCHEMA)
             base_cells.select("sink_table", "row_key", "family", "qualifier", "value").write.mode("overwrite").parquet(
                 f"{self.root}/base")
+            self._made.add((-1, "base"))
         else:
+            self.buckets = self._scope(latest)["buckets"]
             saved_preload = spark.read.parquet(self._part(latest, "rules/preload"))
             saved_images = spark.read.parquet(self._part(latest, "rules/images"))
             initial = spark.read.parquet(self._part(latest, "sinks"))
@@ -227,43 +274,34 @@ class DimensionStore:
         rejects = (staged.where(F.col("outcome").isin(REJECT_REASONS))
                    .select("seq", F.col("outcome").alias("reason"), F.col("text").alias("value"))
                    .dropDuplicates(["seq"]))
-        rejects.write.mode("overwrite").parquet(self._part(batch_id, "rejects"))
+        horizon = None if prev is None else self._scope(prev)["max_seq"]
+        late = arrived.where(F.col("seq") < F.lit(horizon)).select(
+            "seq", F.lit(LATE_RULE).alias("reason"), F.concat_ws(" ", "op", "source_table", "sink_table").alias("value"))
+        rejects.unionByName(late).write.mode("overwrite").parquet(self._part(batch_id, "rejects"))
 
         applied = staged.where(F.col("outcome") == "applied")
         events = cell_events(applied)
         live_rows = {r["sink_table"]: r["last_cut"] for r in live.collect()}
         prev_by_sink = {r["sink_table"]: r for r in prev_catalog}
-        # Tables to rewrite: those receiving changes, those named by this
-        # batch's rule changes, and on the first batch every existing table.
-        touched_set = {r["sink_table"] for r in applied.select("sink_table").distinct().collect()}
-        touched_set |= {r["sink_table"] for r in new_images.where(F.col("sink_table").isNotNull())
-                        .select("sink_table").distinct().collect()}
-        if prev is None:
-            touched_set |= set(live_rows)
-        touched = sorted(touched_set)
-
-        # Stored content of the touched tables, with their cell seqs and tombstones.
+        # What this batch writes: the changed cells, on the first batch also the store before the log, and the older
+        # layers of changed buckets that have too many.
         if prev is None:
             base = spark.read.parquet(f"{self.root}/base")
-            stored = base_events(base)
+            full, stored = {}, base_events(base)
         else:
-            stored = self._stored_cells([r for r in prev_catalog if r["sink_table"] in touched_set],
-                                        with_tombstones=True)
-        touched_df = spark.createDataFrame([(s,) for s in touched], "sink_table string")
-        stored = stored.join(F.broadcast(touched_df), "sink_table", "left_semi")
-        folded = fold_cells(stored.unionByName(events), live.join(F.broadcast(touched_df), "sink_table", "left_semi"),
-                            keep_tombstones=True)
+            changed = {(r[0], r[1]) for r in applied.select("sink_table", self._bucket()).distinct().collect()}
+            full = {(sink, b): batches for sink, old in prev_by_sink.items() for b, batches in old["layers"].items()
+                    if (sink, b) in changed and len(batches) >= MOST_LAYERS}
+            stored = self._layers(full)
+        folded = fold_cells(stored.unionByName(events), live, keep_tombstones=True).withColumn("bucket", self._bucket())
         cells_path = self._part(batch_id, "cells")
-        write_tables(folded, cells_path)
+        (folded.hint("rebalance", F.col("sink_table"), F.col("bucket")).sortWithinPartitions("sink_table", "bucket")
+         .write.mode("overwrite").partitionBy("sink_table").parquet(cells_path))
         if after_cells_written is not None:
             after_cells_written(batch_id)
 
-        written = spark.read.schema("row_key string, qualifier string, value string, seq bigint, sink_table string") \
-            .parquet(cells_path)
-        counts = {r["sink_table"]: (r["n_rows"], r["n_cells"]) for r in (
-            written.groupBy("sink_table").agg(
-                F.countDistinct(F.when(F.col("qualifier").isNotNull(), F.col("row_key"))).alias("n_rows"),
-                F.count("qualifier").alias("n_cells")).collect())}
+        written = {(r[0], r[1]) for r in spark.read.schema(LAYER_SCHEMA).parquet(cells_path)
+                   .select("sink_table", "bucket").distinct().collect()}
         families = {r["sink_table"]: r["fam"] for r in lifecycle.where(F.col("action") != "drop").groupBy("sink_table")
                     .agg(F.max_by("sink_family", F.coalesce("seq", F.lit(-(2 ** 63)))).alias("fam")).collect()}
         if prev is None:
@@ -272,29 +310,42 @@ class DimensionStore:
         catalog = []
         for sink in sorted(live_rows):
             old = prev_by_sink.get(sink)
-            family = families.get(sink) or (old["family"] if old else None)
-            if sink in touched:
-                n_rows, n_cells = counts.get(sink, (0, 0))
-                data_batch = batch_id if sink in counts else None
-            else:
-                n_rows, n_cells = (old["n_rows"], old["n_cells"]) if old else (0, 0)
-                data_batch = old["data_batch"] if old else None
-            catalog.append((sink, family, data_batch, int(n_rows), int(n_cells)))
+            layers = {b: batches for b, batches in (old["layers"] if old else {}).items() if (sink, b) not in full}
+            for b in (b for table, b in written if table == sink):
+                layers[b] = [*layers.get(b, []), batch_id]
+            catalog.append((sink, families.get(sink) or (old["family"] if old else None), live_rows[sink], layers))
 
         saved_preload.write.mode("overwrite").parquet(self._part(batch_id, "rules/preload"))
         images.select(*IMAGE_SCHEMA_COLUMNS).write.mode("overwrite").parquet(self._part(batch_id, "rules/images"))
         initial.select("sink_table").write.mode("overwrite").parquet(self._part(batch_id, "sinks"))
         newest = [messages.agg(F.max("seq")).first()[0], None if latest is None else self._scope(latest)["max_seq"]]
-        (spark.createDataFrame([(max((s for s in newest if s is not None), default=None), min([*again, batch_id]))],
-                               "max_seq bigint, first_batch bigint")
+        (spark.createDataFrame([(max((s for s in newest if s is not None), default=None), min([*again, batch_id]), self.buckets)],
+                               "max_seq bigint, first_batch bigint, buckets int")
          .coalesce(1).write.mode("overwrite").parquet(self._part(batch_id, "scope")))
-        (spark.createDataFrame(catalog, "sink_table string, family string, data_batch bigint, n_rows bigint, "
-                                        "n_cells bigint")
-         .coalesce(1).write.mode("overwrite").parquet(self._part(batch_id, "catalog")))
+        spark.createDataFrame(catalog, CATALOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._part(batch_id, "catalog"))
+        self._made |= {(batch_id, "staged")} | {(batch_id, f"cells/sink_table={sink}") for sink, _ in written}
         n_rejects = rejects.count()
         for df in (arrived, new_images, images, validity, lifecycle, ranges, live, staged):
             df.unpersist()
-        return BatchResult(batch_id, touched, n_rejects)
+        if self.keep_batches is not None:
+            self._retire()
+        return BatchResult(batch_id, sorted({sink for sink, _ in written}), n_rejects)
+
+    def _retire(self) -> None:
+        """Remove messages and layers that none of the last batches needs. The newest two batches always stay, since
+        the newest may be run again."""
+        batches = list(self._batches())
+        kept = batches[: max(1, self.keep_batches) + 1]
+        needed = {(b, "staged") for b in kept}
+        for b in kept:
+            needed |= {(made, f"cells/sink_table={t['sink_table']}")
+                       for t in self.catalog(b).collect() for layers in t["layers"].values() for made in layers}
+        if len(kept) == len(batches):
+            needed.add((-1, "base"))
+        for b, part in self._made - needed:
+            fs, folder = self._file_system(f"{self.root}/base" if b < 0 else self._part(b, part))
+            fs.delete(folder, True)
+        self._made &= needed
 
 
 IMAGE_SCHEMA_COLUMNS = ["seq", "op", "source_table", "sink_table", "sink_columns", "sink_family", "sink_row_key"]

@@ -1,5 +1,8 @@
 """The versioned store: batch-by-batch merges equal one replay; replays are idempotent."""
 
+import json
+from pathlib import Path
+
 import model
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from dimkeeper.plans import dimensions, store_jobs
 from dimkeeper.plans.store_jobs import replay_into_store
 from dimkeeper.session import new_work_dir
 from dimkeeper.sources import changelog, rules as rule_src, store as store_src
-from dimkeeper.store import DimensionStore
+from dimkeeper.store import DimensionStore, dimension_store
 from dimkeeper.streaming.jobs import in_read_order
 
 
@@ -96,3 +99,45 @@ def test_topic_messages_keep_their_order_within_a_partition(spark):
     assert [r.is_data for r in first] == [False] + [True] * 100
     assert [(r.topic_partition, r.topic_offset) for r in first[1:]] == [(p, o) for p in (0, 1) for o in range(1000, 1050)]
     assert first[-1].seq < second[0].seq
+
+
+def _folders(root, pattern):
+    return sorted(Path(root.removeprefix("file:")).glob(pattern))
+
+
+def test_small_batches_write_little_and_old_ones_go(spark, sf0001, monkeypatch):
+    """Layers are merged on reading and now and then on writing; messages and layers that no kept batch needs are removed."""
+    monkeypatch.setattr(dimension_store, "MOST_LAYERS", 2)
+    raw, rules = changelog.read_changelog(spark, sf0001), rule_src.read_rule_changes(spark, sf0001)
+    bounds = _bounds(spark, sf0001, 3)
+    store = DimensionStore(spark, new_work_dir(spark, "test-layers"), keep_batches=1)
+    replay_into_store(spark, sf0001, store, bounds=bounds)
+    assert _cells(store.cells()) == model.cells(model.replay(sf0001))
+
+    # One more change of one user, made up for the test.
+    old = store.cells().where("sink_table = 'dim_user_info'").orderBy("row_key").first()
+    record = json.dumps({"database": "shop", "table": "user_info", "type": "update", "data": {"id": old.row_key, "name": "New name"}})
+    last = store.newest_seq()
+    change = spark.createDataFrame([(last + 10, 0, 1, None, record.encode())], changelog.CHANGELOG_SCHEMA)
+    before = _cells(store.cells())
+    result = store.run_batch(3, change, rules.limit(0))
+    assert result.touched == ["dim_user_info"]
+    written = spark.read.parquet(store._part(3, "cells"))
+    assert written.select("bucket").distinct().count() == 1 and {r.row_key for r in written.collect()} >= {old.row_key}
+    assert written.count() < store.cells().where("sink_table = 'dim_user_info'").count() / 4
+    changed = {(t, k, q): v for t, k, q, v in before} | {("dim_user_info", old.row_key, q): v for q, v in (("id", old.row_key), ("name", "New name"))
+                                                         if q in {r.qualifier for r in written.collect()}}
+    assert {(t, k, q): v for t, k, q, v in _cells(store.cells())} == changed
+    assert _cells(store.cells(2)) == before  # the batch before can still be read, and run again
+
+    assert len(_folders(store.root, "batches/*/staged")) == 2 and not _folders(store.root, "base")
+    needed = {b for t in [*store.catalog(2).collect(), *store.catalog(3).collect()] for layers in t.layers.values() for b in layers}
+    assert {int(f.parent.parent.name) for f in _folders(store.root, "batches/*/cells/sink_table=*")} == needed
+
+    # A store that is opened again goes on; a rule older than all messages kept is reported.
+    image = {"source_table": "user_info", "sink_table": "dim_late", "sink_columns": "id,name", "sink_family": "info", "sink_row_key": "id"}
+    late = spark.createDataFrame([(5, json.dumps({"before": None, "after": image, "op": "c"}))], "seq bigint, value string")
+    again = DimensionStore(spark, store.root, keep_batches=1)
+    again.run_batch(4, change.withColumn("seq", F.col("seq") + 10), late)
+    reported = again.rejects().where(F.col("reason") == dimension_store.LATE_RULE).collect()
+    assert [(r.seq, r.value) for r in reported] == [(5, "c user_info dim_late")]
