@@ -10,10 +10,12 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,35 +167,40 @@ def decode_text(ids: Column, tokenizer_file: str) -> Column:
     return text_of(decode(ids, tokenizer_file))
 
 
-def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
-    """Struct of ``token_ids`` and ``decoded``, the bytes that these ids give back, from one pass."""
-    kind = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
-
-    @arrow_udf(kind)
-    def both_of(column: pa.Array) -> pa.Array:
-        own, ids, decoded = codec(tokenizer_file), [], []
-        for group in _groups(column):
-            parts = own.encode(group)
-            ids += parts
-            decoded += [own.decode(np.frombuffer(part, np.int32)) for part in parts]
-        lists = _lists(np.frombuffer(b"".join(ids), np.int32), [len(part) // 4 for part in ids])
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
-
-    return both_of(text)
-
-
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _slices(batch: pa.RecordBatch, column: int, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of some hundred thousand bytes of text; a longer text comes alone."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy())
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // most)) + 1), len(batch)]
+    yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the bytes that these ids give back.
 
-    Columns of these names are replaced; null texts have no tokens and decode to no bytes.
+    Columns of these names are replaced; null texts have no tokens and decode to no bytes. Rows go out in
+    small parts, since ids and bytes take several times the room of the texts.
     """
-    both = documents.withColumn("_both", encode_and_decode(F.col(text), tokenizer_file))
-    return both.withColumns({name: F.col(f"_both.{name}") for name in ("token_ids", "decoded")}).drop("_both")
+    at = documents.columns.index(text)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(tokenizer_file)
+        for batch in (part for whole in batches for part in _slices(whole, at)):
+            ids = [np.frombuffer(part, np.int32) for part in own.encode([value or "" for value in batch[at].to_pylist()])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, _lists(np.concatenate(ids), [len(own_ids) for own_ids in ids]), pa.array(map(own.decode, ids), pa.binary())],
+                [*batch.schema.names, "token_ids", "decoded"])
+            pa.default_memory_pool().release_unused()
+
+    # Numbered columns can't clash with the new ones.
+    numbered = documents.toDF(*[f"c{i}" for i in range(len(documents.columns))])
+    kind = T.StructType([*numbered.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
+    kept = [F.col(f"c{i}").alias(name) for i, name in enumerate(documents.columns) if name not in ("token_ids", "decoded")]
+    return numbered.mapInArrow(rows, kind).select(*kept, "token_ids", "decoded")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
