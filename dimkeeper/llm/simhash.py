@@ -180,16 +180,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, doc_id:
 def first_of_each_group(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Of rows equal in id and fingerprint one stays. In a group without any id, one row of each
-    fingerprint does.
+    Rows without an id come last, and of rows equal in id the one with the smallest hash of its text stays.
     """
-    groups = near_duplicate_groups(documents, shingle_words)
-    without = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    first = groups.groupBy("component_id", without).agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
-    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.fingerprint").alias("_print"))
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", _hex(fingerprint(F.col("text"), shingle_words)).alias("print"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
-    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*")
+    def mark() -> Column:
+        return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+
+    groups = near_duplicate_groups(documents.select(mark().alias("doc_id"), "text"), shingle_words)
+    firsts = groups.select(F.col("component_id").alias("mark")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), mark().alias("mark"))
+    return rows.join(firsts, "mark", "left_semi").dropDuplicates(["mark"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
