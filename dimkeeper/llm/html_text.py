@@ -2,8 +2,8 @@
 
 Every paragraph gives points for its length and commas to the elements around it. The element
 with the most points, less the share of its text that is links, holds the article. Beside an article
-tag, siblings that score well too belong to it; on other pages all siblings do that are not
-mostly links, and the headings above.
+tag, siblings that score well too belong to it, and headings in the same main part; on other pages
+all siblings do that are not mostly links, and the headings above.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ DROPPED_TAGS = frozenset("head title script style noscript template nav footer a
 #: Words in a class, id or role that mark menus, notices, adverts, side columns and comments.
 DROPPED_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                           "consent disqus footer menu nav navbar navigation newsletter notice pagination popup promo "
-                          "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+                          "related replies responses share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Of these, words that articles also use for their own sections, such as "related work". A section in an article
+#: with only such words stays if it holds this much text, nearly none of it in links.
+DOUBTFUL_NAMES = frozenset("menu notice related share sharing social".split())
+SECTION_CHARS, SECTION_LINKS = 200, 0.1
 #: Elements that end the text before them. Others, such as bold text, are part of a block.
 BLOCK_TAGS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
                        "h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead "
@@ -42,10 +46,10 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "doubtful", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
         self.points = self.chars = self.link_chars = 0
 
 
@@ -61,6 +65,16 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        self.blocks = [(element, text) for element, text in self.blocks if not self.is_menu(element)]
+
+    @staticmethod
+    def is_menu(element: Element | None) -> bool:
+        """Whether a doubtful name around this element turns out to be right."""
+        while element is not None:
+            if element.doubtful and (element.chars < SECTION_CHARS or element.link_chars > SECTION_LINKS * element.chars):
+                return True
+            element = element.parent
+        return False
 
     def end_block(self) -> None:
         if not self.parts:
@@ -102,8 +116,10 @@ class Page(HTMLParser):
             self.now = self.now.parent
         names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())}
         page_header = tag == "header" and not self.inside("article", "main")
-        out = tag in DROPPED_TAGS or page_header or tag not in ("html", "body", "article", "main") and bool(names & DROPPED_NAMES)
-        self.now = Element(tag, self.now, self.now.dropped or out)
+        marks = names & DROPPED_NAMES if tag not in ("html", "body", "article", "main") else frozenset()
+        doubtful = bool(marks) and marks <= DOUBTFUL_NAMES and tag == "section" and self.inside("article", "main")
+        out = tag in DROPPED_TAGS or page_header or bool(marks) and not doubtful
+        self.now = Element(tag, self.now, self.now.dropped or out, doubtful)
 
     def inside(self, *tags: str) -> bool:
         at = self.now
@@ -145,7 +161,8 @@ def main_text(html: str) -> str:
     best = max(named or holders.values(), key=_score)
     if named:
         least = max(3.0, 0.2 * _score(best))
-        siblings = {id(e) for e in holders.values() if e.parent is best.parent and e.tag not in ("li", "ul", "ol") and _score(e) >= least}
+        siblings = {id(e) for e in holders.values() if e.parent is best.parent and e.tag not in ("li", "ul", "ol")
+                    and (_score(e) >= least or e.tag in HEADINGS and best.parent.tag == "main")}
     else:
         around, at = set(), best.parent
         while at is not None:

@@ -232,6 +232,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without repeated passages, as counts and a digest."""
+    """What is left of every document without repeated passages: counts, a digest, and the text.
+
+    Where a passage starts or ends within a character, ``text`` has U+FFFD for the rest of it.
+    """
     cut = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

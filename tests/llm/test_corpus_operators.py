@@ -251,3 +251,20 @@ def test_pipeline_over_odd_and_empty_tables(spark, odd, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
     for query in (quality_rules.document_quality, simhash.document_groups, repeated_passages.document_repeats, license_digests.document_licenses):
         assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_headlines_and_sections_stay_and_comments_go():
+    """Pages made up for the test: a headline beside an article, a section with the name of a menu, and comments."""
+    long = "The survey compares earlier methods, their results and their limits, in some detail. " * 4
+    text = lambda html: html_text.main_text(f"<body><h1>Site</h1>{html}</body>").split("\n")
+    assert text(f"<main><h1>Headline</h1><article><p>{long}</p></article></main>") == ["Headline", long.strip()]
+    assert text(f"<article><p>{long}</p><section id='related-work'><h2>Related work</h2><p>{long}</p></section></article>") == [long.strip(), "Related work", long.strip()]
+    links = "<a href='/x'>Another story to read</a> " * 20
+    assert text(f"<article><p>{long}</p><section class='related'>{links}</section><div class='responses'><p>{long}</p></div></article>") == [long.strip()]
+
+
+def test_text_left_without_repeated_passages(spark, sf0001):
+    rows = repeated_passages.document_repeats(spark, sf0001).collect()
+    whole = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    assert all(r.text == whole[r.doc_id] for r in rows if not r.n_removed)
+    assert all(len(r.text.encode("utf-8", "replace")) <= r.n_bytes - r.n_removed + 6 * r.n_spans for r in rows if r.n_removed)
