@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 import corpus_pipeline
 from dimkeeper.llm import (byte_bpe, decontamination, html_text, license_digests, line_dedup, quality_model, quality_rules,
                            repeated_passages, simhash, url_trust)
+from dimkeeper.llm.text_arrays import Texts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, row string, text_hash string"
@@ -206,6 +207,51 @@ def test_every_window_with_few_substitutions_meets_a_seed():
                        for seed in decontamination.SEEDS for at in range(n - len(seed) + 1)), gone
 
 
+def test_short_items_meet_a_seed_whatever_words_change():
+    for n in range(1, decontamination.MIN_WORDS):
+        for gone in combinations(range(n), n // 5):
+            assert any(all(s == "0" or i not in gone for i, s in enumerate(seed)) for seed in decontamination.whole_item_seeds(n)), (n, gone)
+
+
+def leaks(texts, items):
+    def packed(side):
+        ends = np.cumsum([len(text) for text in side])
+        return Texts(np.frombuffer("".join(side).encode(), np.uint8), np.array([0, *ends[:-1]]), ends)
+
+    return list(decontamination.leaks_of(packed(texts), decontamination.Benchmark(*decontamination._words(packed(items)))))
+
+
+def test_best_match_of_every_item_equals_all_alignments():
+    rng = random.Random(8)
+    for letters in ("ab", "abcdefghijklmnopqrstuvwxyz"):
+        items = [rng.choices(letters, k=n) for n in range(1, 31)]
+        texts = [rng.choices(letters, k=rng.randint(0, 30)) for _ in range(20)]
+        for item in items:
+            copy = list(item)
+            for i in rng.sample(range(len(item)), min(len(item), rng.randint(0, len(item) // 5 + 1))):
+                copy[i] = "other"
+            texts.append(rng.choices(letters, k=rng.randint(0, 5)) + copy + rng.choices(letters, k=rng.randint(0, 5)))
+        want = set()
+        for t, text in enumerate(texts):
+            for n, item in enumerate(items):
+                found = []
+                for offset in range(-len(item) + 1, len(text)):
+                    equal = [0 <= offset + i < len(text) and text[offset + i] == word for i, word in enumerate(item)]
+                    spans = [(i, j) for i in range(len(item)) for j in range(i + decontamination.MIN_WORDS, len(item) + 1) if equal[i] and equal[j - 1]]
+                    if 0 <= offset <= len(text) - len(item):
+                        spans.append((0, len(item)))
+                    found += [(j - i, sum(equal[i:j]), -(offset + i)) for i, j in spans if 5 * sum(equal[i:j]) >= 4 * (j - i)]
+                if found:
+                    size, same, at = max(found)
+                    want.add((t, n, -at, size, same))
+        assert set(leaks([" ".join(t) for t in texts], [" ".join(i) for i in items])) == want
+
+
+def test_texts_of_one_repeated_word_take_linear_work():
+    many = "no " * 100_000
+    assert leaks([many, many + "yes"], [many, "no " * 500]) == [(t, i, 0, n, n) for t in (0, 1) for i, n in ((0, 100_000), (1, 500))]
+
+
 def test_leaks_with_substitutions(spark):
     item = " ".join(f"word{i}" for i in range(20))
     changed = item.upper().replace("WORD4 ", "other ").replace("WORD11 ", "É ").replace(" ", " , ")
