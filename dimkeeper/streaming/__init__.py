@@ -5,7 +5,8 @@ from dimkeeper.streaming.jobs import (
     changelog_ingest_query,
     dim_sync_query,
     paid_order_lines_query,
+    unpaid_orders_query,
 )
 
 __all__ = ["changelog_ingest_query", "change_rate_windows_query", "dim_sync_query",
-           "paid_order_lines_query"]
+           "paid_order_lines_query", "unpaid_orders_query"]

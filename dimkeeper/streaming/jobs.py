@@ -106,6 +106,35 @@ def paid_order_lines_query(changes: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
+def unpaid_orders(changes: DataFrame, wait: str = "30 minutes", database: str = "shop", lateness: str = "0 seconds") -> DataFrame:
+    """Orders for which no payment arrived within ``wait``, each reported once its wait is over.
+
+    An order leaves the state then. Payments stay in it, since one may arrive at any time before its order.
+    ``lateness`` is how far topic partitions may lag behind each other.
+    """
+    env = parse_envelopes(decoded_messages(changes.withWatermark("arrived_at", lateness), distinct=False), keep=("arrived_at",))
+    fields = [F.try_element_at("data", F.lit(name)).alias(name) for name in ("id", "order_id", "user_id", "total_amount")]
+    wanted = admission(database) & (F.col("type") == "insert")
+    # Filters come after the removal of copies: placed before it, they would each parse the message again.
+    facts = (env.select("seq", "arrived_at", "table_name", wanted.alias("wanted"), *fields)
+             .dropDuplicatesWithinWatermark(["seq"]).where("wanted"))
+    orders = facts.where(F.col("table_name") == "order_info").select(
+        "seq", F.col("id").alias("order_id"), "user_id", "total_amount", F.col("arrived_at").alias("ordered_at"))
+    payments = facts.where(F.col("table_name") == "payment_info").select(
+        F.col("order_id").alias("paid_order"), F.col("arrived_at").alias("paid_at"))
+    in_time = (F.col("order_id") == F.col("paid_order")) & (F.col("paid_at") <= F.col("ordered_at") + F.expr(f"INTERVAL {wait}"))
+    return orders.join(payments, in_time, "left").where("paid_at is null").select(
+        "seq", "order_id", "user_id", strict_decimal(F.col("total_amount"), 38, 2).alias("amount"),
+        (F.col("ordered_at") + F.expr(f"INTERVAL {wait}")).alias("due_at"))
+
+
+def unpaid_orders_query(changes: DataFrame, table_path: str, checkpoint: str, database: str = "shop", lateness: str = "0 seconds",
+                        name: str = "unpaid_orders", available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    writer = (unpaid_orders(changes, database=database, lateness=lateness).writeStream.format("parquet").outputMode("append")
+              .option("path", table_path).option("checkpointLocation", checkpoint).queryName(name))
+    return _trigger(writer, available_now, interval).start()
+
+
 def in_read_order(batch: DataFrame, batch_id: int) -> DataFrame:
     """Number the rows of a micro-batch after those of all earlier ones: rules first, then data by partition and
     offset. A repeated batch holds the same offsets and gets the same numbers. Room is left for 2^36 rows a batch."""
