@@ -1,9 +1,10 @@
 """Allow or block URLs by rules, and hosts without a rule by the company they keep.
 
 Links between hosts carry trust and distrust: pages that trusted hosts link to are likely good,
-and hosts that link to blocked ones are likely bad. Distrust is the chance that a walk along the
-links of a host ends at a blocked one, and trust the chance that a walk back along the links to it
-ends at a trusted one. So neither depends on how many other hosts have the same neighbour.
+and hosts that link to blocked ones are likely bad. The measure is personalised PageRank. A surfer
+starts at a host, follows its links and now and then returns to it; distrust is the time spent on
+blocked hosts. For trust the surfer goes back along the links, and trusted hosts count. As every host is
+the start of its own walk, a score doesn't shrink when many others link to the same blocked host.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from .components import keep
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
 DAMPING = 0.85
-ROUNDS = 20
-TOLERANCE = 1e-4
+#: Scores are summed step by step until none moves by more than this, which leaves them within 0.01.
+TOLERANCE = 1e-3
 #: Hosts with more than this share of their pages under one verdict of the rules pass it on.
 SEED_SHARE = 0.5
 #: A host is blocked from this much distrust on, if that is also more than its trust. One link in
@@ -75,26 +76,26 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(host, score)``: the chance to reach one of ``seeds`` ``(host, score)`` by a walk along ``links``.
+    """``(host, score)``: personalised PageRank of ``seeds`` ``(host, score)``, as seen from each host.
 
-    The walk takes the links of a host by their weight, goes on with probability DAMPING at each
-    step, and ends at a seed, which counts by its score. A seed keeps at least its own score.
+    A surfer who starts at the host follows links by their weight, with probability DAMPING at each
+    step, and otherwise returns to the start, as at a host without links. The score is the time spent on
+    seeds, each counted by its own score, in units of the time that the start itself gets by
+    returns. One sum over the links gives this for all hosts at once. Hosts that lead to no seed are left out.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = keep(links.join(totals, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share")))
     seeds = keep(seeds.select("host", "score"))
     if shares.isEmpty() or seeds.isEmpty():
         return seeds
-    now = seeds
-    for _ in range(ROUNDS):
-        ahead = now.join(shares, F.col("host") == F.col("target")).groupBy(F.col("source").alias("host")).agg(
-            (F.sum(F.col("score") * F.col("share")) * DAMPING).alias("score"))
-        after = keep(seeds.unionByName(ahead).groupBy("host").agg(F.max("score").alias("score")))
+    now, moved = seeds, 1.0
+    while moved > TOLERANCE:
+        ahead = now.join(shares, F.col("host") == F.col("target")).select(
+            F.col("source").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
+        after = keep(seeds.unionByName(ahead).groupBy("host").agg(F.sum("score").alias("score")))
         moved = (after.join(now.withColumnRenamed("score", "before"), "host", "left")
                  .agg(F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0])
         now = after
-        if moved < TOLERANCE:
-            break
     return now
 
 

@@ -134,6 +134,21 @@ def test_url_rules_and_distrust_over_links(spark):
         None: ("good.org", "/ads/9", "good.org/ads/", "block")}
 
 
+def test_scores_over_links_equal_page_rank_by_matrices(spark):
+    rng, n = np.random.default_rng(4), 12
+    weights = rng.integers(0, 4, (n, n)) * (rng.random((n, n)) < 0.25)
+    np.fill_diagonal(weights, 0)
+    links = [(f"h{i}", f"h{j}", float(weights[i, j])) for i, j in zip(*np.nonzero(weights))]
+    seeds = {2: 1.0, 7: 0.6}
+    step = weights / np.maximum(weights.sum(1, keepdims=True), 1)
+    visits = np.linalg.inv(np.eye(n) - url_trust.DAMPING * step)
+    want = sum(visits[:, i] * score for i, score in seeds.items())
+    scores = url_trust.spread(spark.createDataFrame(links, "source string, target string, weight double"),
+                              spark.createDataFrame([(f"h{i}", score) for i, score in seeds.items()], "host string, score double"))
+    out = {r.host: r.score for r in scores.collect()}
+    assert all(abs(out.get(f"h{i}", 0.0) - want[i]) < 0.01 for i in range(n))
+
+
 def test_licences_in_any_spelling(spark):
     texts = ["Some text\n  LICENCED under the Apache licence, version 2.0!\nmore", "Copyright (c) 2020 Me\n" + license_digests.MIT_TEXT.upper(),
              "We like the MIT License.", None, ""]
