@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
@@ -199,6 +200,47 @@ def test_lines_one_edit_apart(spark, paired):
     assert {r.line for r in line_dedup.later_variants(df, paired).collect()} == want
 
 
+@pytest.mark.parametrize("paired", [40, 2])
+def test_lines_with_a_few_other_words(spark, paired):
+    rng = random.Random(6)
+    words = [f"{a}{b}" for a in "bcdfghklmn" for b in ("a", "eé", "io")]
+    base = [rng.choices(words, k=n) for n in (9, 10, 11, 19, 20, 29, 30, 31, 45)]
+
+    def changed(line):
+        line = list(line)
+        for i in rng.sample(range(len(line)), rng.randint(0, len(line) // 10 + 1)):
+            line[i] = rng.choice(words)
+        if rng.random() < 0.4:
+            line.pop(rng.randrange(len(line)))
+        return " ".join(line)
+
+    def replaced(a, b):
+        return sum(x != y for x, y in zip(a, b))
+
+    def near(a, b):
+        short, long = sorted((a.split(), b.split()), key=len)
+        allowed = len(long) // line_dedup.WORDS_PER_EDIT
+        if len(long) == len(short):
+            return replaced(long, short) <= allowed
+        return len(long) == len(short) + 1 and any(replaced(long[:i] + long[i + 1:], short) < allowed for i in range(len(long)))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    lines = list(dict.fromkeys(changed(rng.choice(base)) for _ in range(250))) + [" ".join(base[4]) + " 1", " ".join(base[4]) + " 2"]
+    df = spark.createDataFrame([(i, 0, 0, line) for i, line in enumerate(lines)], "doc_id long, text_hash int, line_no int, line string")
+    gone = {r.form for r in line_dedup.later_rewordings(df, paired).collect()}
+    out = {r.line for r in df.select("line", F.xxhash64("line").alias("form")).collect() if r.form in gone}
+    pairs = [(a, b) for a, b in combinations(lines, 2) if re.findall("[0-9]+", a) == re.findall("[0-9]+", b)]
+    assert {b for a, b in pairs if near(a, b)} <= out
+    assert out <= {b for a, b in pairs if distance(a.split(), b.split()) <= max(len(a.split()), len(b.split())) // line_dedup.WORDS_PER_EDIT}
+
+
 def test_dropped_lines_keep_rows_and_columns(documents, rows):
     out = line_dedup.drop_repeated_lines(documents)
     assert out.columns == [*documents.columns, "n_lines_dropped"]
