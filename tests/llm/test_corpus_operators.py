@@ -204,11 +204,11 @@ def test_lines_one_edit_apart(spark, paired):
 def test_lines_with_a_few_other_words(spark, paired):
     rng = random.Random(6)
     words = [f"{a}{b}" for a in "bcdfghklmn" for b in ("a", "eé", "io")]
-    base = [rng.choices(words, k=n) for n in (9, 10, 11, 19, 20, 29, 30, 31, 45)]
+    base = [rng.choices(words, k=n) for n in (14, 15, 16, 17, 31, 32, 33, 48, 65)]
 
     def changed(line):
         line = list(line)
-        for i in rng.sample(range(len(line)), rng.randint(0, len(line) // 10 + 1)):
+        for i in rng.sample(range(len(line)), rng.randint(0, len(line) // line_dedup.WORDS_PER_EDIT + 1)):
             line[i] = rng.choice(words)
         if rng.random() < 0.4:
             line.pop(rng.randrange(len(line)))
