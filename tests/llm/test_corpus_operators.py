@@ -251,6 +251,14 @@ def test_dropped_lines_keep_rows_and_columns(documents, rows):
     assert {line for line, n in twice.items() if n > 1} <= {line for r in rows if r[0] == 7 for line in (r[1] or "").split("\n")}
 
 
+def test_lines_with_other_words_go_on_request(spark):
+    line = " ".join(f"word{'abcdefghijklmnopqrst'[i]}" for i in range(20))
+    docs = spark.createDataFrame([(1, line), (2, f"New\n{line.replace('wordk', 'other')}"), (3, None)], "doc_id long, text string")
+    left = lambda **options: {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, **options).collect()}
+    assert left(other_words=True) == {1: line, 2: "New", 3: None}
+    assert left() == {r.doc_id: r.text for r in docs.collect()}
+
+
 def test_short_lines_of_several_words_go_as_exact_copies(spark):
     texts = ["All rights reserved.\nYes.\n}\n\nOne", "All rights reserved. \nYes.\n}\n\nAll rights reserved!", "Two\nAll rights reserved."]
     out = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
