@@ -4,7 +4,7 @@ A line with one edit still begins or ends with half of the original line. Halves
 index that also knows the half of a line one character shorter, and lines that share one are
 compared by their edit distance.
 
-On request, longer lines may differ in more words the longer they are. A line that allows ``n`` changed words is split into
+Longer lines may differ in more words the longer they are. A line that allows ``n`` changed words is split into
 ``n + 1`` segments, one of which is equal in both lines. Lines look up their own segments and those of lines one word
 longer, and lines that share one are compared by their edit distance in words. Everything here is DataFrame functions.
 """
@@ -22,6 +22,8 @@ from .components import keep
 MIN_CHARS = 32
 #: Lines that share a segment are compared in pairs up to this many; more are split by further segments.
 PAIRED = 40
+#: The same for lines that may differ in several words. These are cheaper to compare than to split again and again.
+PAIRED_WORDS = 3000
 #: Slots of the tables that tell which segments or documents matter. A fuller table lets more rows move.
 SLOTS = 1 << 21
 
@@ -117,21 +119,27 @@ def _edits(size: Column) -> Column:
     return F.floor(size / WORDS_PER_EDIT).cast("int")
 
 
-def _parts(size: Column, edits: Column, shorter: bool) -> Column:
-    """Segments of ``rest``, one more than ``edits``, with the key that lines share if one is equal.
+def _with_parts(rows: DataFrame, size: Column, edits: Column, longer: Column, more: Column) -> DataFrame:
+    """``rows`` once for each segment of ``rest``, one more than the edits, with the key that lines share if one is equal.
 
-    ``size`` is the length of the longer lines that share a key. A line one word ``shorter`` has each
-    segment in its place or one word before.
+    A line is compared with those of its own ``size``, if ``edits`` are allowed there, and with ``longer`` ones by a word, if
+    ``more`` edits are. For these it has each segment in its place or one word before.
     """
-    def part(i: Column, shift: int) -> Column:
-        start, end = (F.floor(x * size / (edits + 1)).cast("int") for x in (i, i + 1))
-        words = F.substring("rest", start - shift + 1, end - start)
-        return F.struct(F.xxhash64("key", size, i, words).alias("key"), (start - shift).alias("start"), (end - start).alias("words"),
-                        size.alias("size"), edits.alias("edits"), F.lit(not shorter).alias("full"))
-
-    if not shorter:
-        return F.transform(F.sequence(F.lit(0), edits), lambda i: part(i, 0))
-    return F.concat(F.transform(F.sequence(F.lit(0), edits - 1), lambda i: part(i, 0)), F.transform(F.sequence(F.lit(1), edits), lambda i: part(i, 1)))
+    kept = [c for c in rows.columns if c not in ("key", "size", "edits", "full")]
+    own = F.when(edits > 0, edits + 1).otherwise(0)
+    out = rows.select(*kept, "key", size.alias("_size"), longer.alias("_longer"), own.alias("_own"), more.alias("_more"))
+    # Segments are numbered on: those among lines of the same size, then those in their places, then those a word before.
+    out = out.where("_own + _more > 0").withColumn("_n", F.explode(F.sequence(F.lit(0), F.col("_own") + 2 * F.col("_more") - 1)))
+    full, n = F.col("_n") < F.col("_own"), F.col("_n") - F.col("_own")
+    before = ~full & (n >= F.col("_more"))
+    out = out.select(*kept, "key", full.alias("full"), before.cast("int").alias("_shift"),
+                     F.when(full, F.col("_n")).when(before, n - F.col("_more") + 1).otherwise(n).alias("_i"),
+                     F.when(full, F.col("_own") - 1).otherwise(F.col("_more")).alias("edits"),
+                     F.when(full, F.col("_size")).otherwise(F.col("_longer")).alias("size"))
+    start, end = (F.floor(i * F.col("size") / (F.col("edits") + 1)).cast("int") for i in (F.col("_i"), F.col("_i") + 1))
+    out = out.withColumns({"start": start - F.col("_shift"), "words": end - start})
+    part = F.substring("rest", F.col("start") + 1, F.col("words"))
+    return out.withColumn("key", F.xxhash64("key", "size", "_i", part)).drop("_i", "_shift")
 
 
 def _without_part(rows: DataFrame) -> DataFrame:
@@ -148,29 +156,34 @@ def _with_codes(lines: DataFrame) -> DataFrame:
     return lines.where(n_words >= WORDS_PER_EDIT - 1).select(*[c for c in lines.columns if c != "line"], once)
 
 
-def _sharing(lines: DataFrame) -> DataFrame:
+def _sharing(coded: DataFrame) -> DataFrame:
     """Distinct lines once for each segment that another line shares, without their words."""
-    def segments(rows: DataFrame) -> DataFrame:
-        n, none = F.length("rest"), F.array().cast("array<struct<key:bigint,start:int,words:int,size:int,edits:int,full:boolean>>")
-        sides = [F.when(_edits(size) > 0, _parts(size, _edits(size), shorter)).otherwise(none) for size, shorter in ((n, False), (n + 1, True))]
-        return _with_codes(rows).select(*[c for c in rows.columns if c != "line"], F.inline(F.concat(*sides)))
-
-    keys = segments(lines.select("form", "line")).select("key", "form")
-    shared = keep(keys.groupBy("key").agg(F.min("form").alias("a"), F.max("form").alias("b")).where("a <> b").select("key"))
-    rows = _only(segments(lines), "key", shared).join(shared, "key", "left_semi")
+    n = F.length("rest")
+    segments = _with_parts(coded, n, _edits(n), n + 1, _edits(n + 1)).drop("rest")
+    shared = keep(segments.groupBy("key").agg(F.min("form").alias("a"), F.max("form").alias("b")).where("a <> b").select("key"))
+    rows = _only(segments, "key", shared).join(shared, "key", "left_semi")
     return rows.groupBy("key", "form", "form2", "start", "words", "size", "edits", "full").agg(F.min("place").alias("place"))
 
 
-def later_rewordings(lines: DataFrame, paired: int = PAIRED) -> DataFrame:
+def _unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    """``rows`` whose key has an ``open`` line that is not among the ``settled`` ones, up to the last such line."""
+    rows = rows.join(settled.withColumn("_settled", F.lit(True)), ["form", "form2"], "left")
+    rows = rows.withColumn("open", F.col("open") & F.col("_settled").isNull()).drop("_settled")
+    last = rows.where("open").groupBy("key").agg(F.max("place").alias("_last"))
+    return rows.join(last, "key").where("place <= _last").drop("_last")
+
+
+def later_rewordings(lines: DataFrame, paired: int = PAIRED_WORDS) -> DataFrame:
     """``form`` and ``form2``, hashes of every distinct line that repeats an earlier one with a few other words.
 
     Of each WORDS_PER_EDIT words one may be another, and one line may have a word more. Lines with different numbers
     are different. All lines that share a segment are compared with the first of each length. Those left are compared with all others if
-    they are few; else another segment must be equal too. Thousands of variants of one line, each with its own changes,
-    share many sets of segments, so their rows multiply: use this on corpora without such groups.
+    they are few; else another segment must be equal too. A line is settled once any earlier one is found, and from then on serves
+    only as the earlier line of others, so that thousands of variants of one line do not multiply.
     """
     lines = lines.select(F.xxhash64("line").alias("form"), F.hash("line").alias("form2"), F.struct(*_PLACE).alias("place"), "line")
-    rows = keep(_sharing(lines))
+    coded = keep(_with_codes(lines))
+    rows = keep(_sharing(coded))
     # Two lines mostly share many segments, so they are compared once, before their words go with every segment.
     line = F.struct("place", "form")
     firsts = rows.groupBy("key").agg(F.min(F.when(F.col("full"), line)).alias("first"), F.min(F.when(~F.col("full"), line)).alias("short"))
@@ -178,14 +191,13 @@ def later_rewordings(lines: DataFrame, paired: int = PAIRED) -> DataFrame:
     tries = rows.join(firsts.where("first is not null"), "key").select("key", "form", "form2", "edits", "place", others)
     tries = keep(tries.where("place > other.place and form <> other.form").select("key", "form", "form2", "edits", F.col("other.form").alias("other")))
     pairs = tries.select("form", "form2", "other", "edits").distinct()
-    codes = _only(lines.select("form", "line"), "form", rows.select("form"))
-    codes = keep(_with_codes(codes).select("form", F.col("rest").alias("code")).dropDuplicates(["form"]))
-    near = keep(pairs.join(codes, "form").join(codes.select(F.col("form").alias("other"), F.col("code").alias("earlier")), "other")
-                .where("levenshtein(code, earlier, edits) >= 0").select("form", "form2", "other", "edits"))
-    found = [near.select("form", "form2")]
-    closed = tries.join(near.withColumn("near", F.lit(1)), ["form", "form2", "other", "edits"], "left").groupBy("key", "form").agg(F.max("near").alias("near"))
-    rows = rows.join(closed.where("near is null").select("key").distinct(), "key", "left_semi").join(codes, "form")
-    rows = _without_part(rows.withColumn("rest", F.col("code"))).drop("full").withColumn("open", F.lit(True))
+    codes = keep(_only(coded.select("form", F.col("rest").alias("code")), "form", rows.select("form")).dropDuplicates(["form"]))
+    near = (pairs.join(codes, "form").join(codes.select(F.col("form").alias("other"), F.col("code").alias("earlier")), "other")
+            .where("levenshtein(code, earlier, edits) >= 0"))
+    settled = keep(near.select("form", "form2").distinct())
+    left = tries.join(settled, ["form", "form2"], "left_anti").select("key").distinct()
+    rows = _unsettled(rows.join(left, "key", "left_semi").withColumn("open", F.lit(True)), settled).join(codes, "form")
+    rows = _without_part(rows.withColumn("rest", F.col("code"))).drop("full")
     while True:
         rows = keep(rows)
         rows = rows.withColumn("full", F.length("rest") == F.col("size"))
@@ -194,31 +206,31 @@ def later_rewordings(lines: DataFrame, paired: int = PAIRED) -> DataFrame:
                                          F.count("*").alias("n")).where("n > 1 and first is not null").drop("n")
         after_first, after_short = F.col("place") > F.col("first.place"), F.col("full") & F.coalesce(F.col("place") > F.col("short.place"), F.lit(False))
         near = (after_first & F.expr("levenshtein(code, first.code, edits) >= 0")) | (after_short & F.expr("levenshtein(code, short.code, edits) >= 0"))
-        seen = rows.join(firsts, "key").withColumn("near", near)
+        seen = rows.join(firsts, "key").withColumn("near", F.col("open") & near)
         seen = keep(seen.withColumn("open", F.col("open") & (after_first | after_short) & ~F.col("near")).drop("first", "short"))
-        found.append(seen.where("near").select("form", "form2"))
+        settled = keep(settled.unionByName(seen.where("near").select("form", "form2")).distinct())
+        seen = keep(_unsettled(seen.drop("near"), settled))
         left = seen.where("open").groupBy("key").agg(F.count("*").alias("n"))
         few = seen.where("open").join(left.where(F.col("n") <= paired).select("key"), "key", "left_semi")
         few = few.select("key", "form", "form2", "edits", F.col("full").alias("later_full"), F.col("code").alias("later"), F.col("place").alias("later_place"))
         pairs = seen.select("key", "code", "place", "full").join(few, "key").where("(full or later_full) and place < later_place")
-        found.append(pairs.where("levenshtein(code, later, edits) >= 0").select("form", "form2"))
-        many = keep(seen.drop("near", "full").join(left.where(F.col("n") > paired).select("key"), "key", "left_semi"))
+        settled = keep(settled.unionByName(pairs.where("levenshtein(code, later, edits) >= 0").select("form", "form2")).distinct())
+        many = keep(_unsettled(seen.drop("full").join(left.where(F.col("n") > paired).select("key"), "key", "left_semi"), settled))
         if many.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        size, edits = F.col("size"), F.col("edits")
-        parts = F.when(F.length("rest") == size, _parts(size, edits, False)).otherwise(_parts(size, edits, True))
-        kept = [c for c in many.columns if c not in ("key", "size", "edits")]
-        rows = _without_part(many.select(*kept, F.inline(parts))).drop("full")
+            return settled
+        size, full = F.col("size"), F.length("rest") == F.col("size")
+        own, more = (F.when(which, F.col("edits")).otherwise(0) for which in (full, ~full))
+        rows = _without_part(_with_parts(many, size, own, size, more)).drop("full")
 
 
-def drop_repeated_lines(documents: DataFrame, other_words: bool = False) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, other_words: bool = True) -> DataFrame:
     """``documents`` without repeated lines, with ``n_lines_dropped`` for each.
 
     Of equal lines the one in the document with the smallest id stays, and the first one in it. A
-    line one edit away from an earlier one goes wherever it occurs, whether or not the earlier
-    one stays; with ``other_words``, so does one with a few other words (see ``later_rewordings``). Lines count without blanks at their ends. Those under MIN_CHARS go only as exact
-    copies, and stay if they are a single word. Null texts stay null, and a text may end up
-    empty. Repeated rows are one document.
+    line one edit away from an earlier one, or with a few other words (see ``later_rewordings``), goes wherever it
+    occurs, whether or not the earlier one stays. Without ``other_words`` the latter stay. Lines count without blanks
+    at their ends. Those under MIN_CHARS go only as exact copies, and stay if they are a single word. Null texts stay
+    null, and a text may end up empty. Repeated rows are one document.
     """
     row = F.struct(*[c for c in documents.columns if c != "n_lines_dropped"]).alias("row")
     texts = documents.select(row, "doc_id", "text", F.hash("text").alias("text_hash"))

@@ -255,8 +255,23 @@ def test_lines_with_other_words_go_on_request(spark):
     line = " ".join(f"word{'abcdefghijklmnopqrst'[i]}" for i in range(20))
     docs = spark.createDataFrame([(1, line), (2, f"New\n{line.replace('wordk', 'other')}"), (3, None)], "doc_id long, text string")
     left = lambda **options: {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, **options).collect()}
+    assert left() == {1: line, 2: "New", 3: None}
     assert left(other_words=True) == {1: line, 2: "New", 3: None}
-    assert left() == {r.doc_id: r.text for r in docs.collect()}
+    assert left(other_words=False) == {r.doc_id: r.text for r in docs.collect()}
+
+
+def test_many_variants_of_one_line_do_not_multiply(spark):
+    # Made-up words: 150 lines, each with four words of the first one changed.
+    rng = random.Random(5)
+    base = [f"{a}{b}{c}" for a in "bcdfghk" for b in "aeiou" for c in "lm"]
+    lines = []
+    for _ in range(150):
+        line = list(base)
+        for i in rng.sample(range(len(line)), 4):
+            line[i] = rng.choice(base)
+        lines.append(" ".join(line))
+    df = spark.createDataFrame([(i, 0, 0, line) for i, line in enumerate([" ".join(base), *lines])], "doc_id long, text_hash int, line_no int, line string")
+    assert line_dedup.later_rewordings(df, 50).count() == len(set(lines) - {" ".join(base)})
 
 
 def test_short_lines_of_several_words_go_as_exact_copies(spark):
