@@ -1,11 +1,14 @@
 """Physical plan checks: routing never shuffles the log, the fold stays in the JVM
 and pre-aggregates, and scans read only what they need."""
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from dimkeeper.operators.envelopes import parse_envelopes
 from dimkeeper.operators.fold import base_events, cell_events, fold_cells
 from dimkeeper.operators.routing import route_changes
+from dimkeeper.plans import messages, replay
 from dimkeeper.plans.messages import message_size_quantiles
 from dimkeeper.plans.replay import Replay
 from dimkeeper.sources.changelog import decoded_messages, read_changelog
@@ -46,3 +49,11 @@ def test_change_log_scan_is_pruned_and_filtered(spark, sf0001):
         read = line[line.index("ReadSchema"):]
         assert "value" in read and "topic_offset" not in read
         assert "LessThan(seq," in line
+
+
+def test_commit_lag_does_not_write_the_parsed_log(spark, sf0001, tmp_path):
+    shutil.copytree(sf0001, tmp_path / "log", copy_function=shutil.copyfile)
+    staged = len(replay._STAGED)
+    plan = messages.late_commits(spark, str(tmp_path / "log"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(replay._STAGED) == staged
+    assert not [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
