@@ -57,3 +57,9 @@ def test_commit_lag_does_not_write_the_parsed_log(spark, sf0001, tmp_path):
     plan = messages.late_commits(spark, str(tmp_path / "log"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(replay._STAGED) == staged
     assert not [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
+
+
+def test_kinds_of_fields_are_read_once(spark, sf0001):
+    plan = messages.field_type_drift(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(MapType(StringType,VariantType") == 1
+    assert not [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
