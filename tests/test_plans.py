@@ -63,3 +63,10 @@ def test_kinds_of_fields_are_read_once(spark, sf0001):
     plan = messages.field_type_drift(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(MapType(StringType,VariantType") == 1
     assert not [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
+
+
+def test_many_repeated_messages_do_not_shuffle_the_log(spark):
+    log = spark.range(210_000).selectExpr("id AS seq", "0 AS topic_partition", "id AS topic_offset", "timestamp_seconds(id) AS arrived_at",
+                                          "CAST('{}' AS binary) AS value")
+    plan = _plan(decoded_messages(log.unionByName(log)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
