@@ -74,6 +74,14 @@ def change_rate_windows_query(changes: DataFrame, table_path: str, checkpoint: s
     return _trigger(writer, available_now, interval).start()
 
 
+def may_name(table: str) -> Column:
+    """False only for messages that cannot be of ``table``: a quick look at the text before it is parsed.
+
+    JSON writes a name either as it is or with ``\\u`` escapes.
+    """
+    return F.contains("text", F.lit(table)) | F.contains("text", F.lit("\\u"))
+
+
 def paid_order_lines(changes: DataFrame, database: str = "shop") -> DataFrame:
     """Each payment with each line of its order, whichever arrived first.
 
@@ -112,15 +120,19 @@ def unpaid_orders(changes: DataFrame, wait: str = "30 minutes", database: str =
     An order leaves the state then. Payments stay in it, since one may arrive at any time before its order.
     ``lateness`` is how far topic partitions may lag behind each other.
     """
-    env = parse_envelopes(decoded_messages(changes.withWatermark("arrived_at", lateness), distinct=False), keep=("arrived_at",))
-    fields = [F.try_element_at("data", F.lit(name)).alias(name) for name in ("id", "order_id", "user_id", "total_amount")]
-    wanted = admission(database) & (F.col("type") == "insert")
-    # Filters come after the removal of copies: placed before it, they would each parse the message again.
-    facts = (env.select("seq", "arrived_at", "table_name", wanted.alias("wanted"), *fields)
-             .dropDuplicatesWithinWatermark(["seq"]).where("wanted"))
-    orders = facts.where(F.col("table_name") == "order_info").select(
+    # Every message moves the watermark on. Spark would drop the others before it takes the time, unless what it tests needs the time.
+    timed = changes.withWatermark("arrived_at", lateness).withColumn("value", F.when(F.col("arrived_at").isNotNull(), F.col("value")))
+
+    def facts(table: str, *fields: str) -> DataFrame:
+        env = parse_envelopes(decoded_messages(timed, distinct=False).where(may_name(table)), keep=("arrived_at",))
+        wanted = admission(database) & (F.col("table_name") == table) & (F.col("type") == "insert")
+        # This filter comes after the removal of copies: placed before it, it would parse the message again.
+        return env.select("seq", "arrived_at", wanted.alias("wanted"), *[F.try_element_at("data", F.lit(name)).alias(name) for name in fields]
+                          ).dropDuplicatesWithinWatermark(["seq"]).where("wanted")
+
+    orders = facts("order_info", "id", "user_id", "total_amount").select(
         "seq", F.col("id").alias("order_id"), "user_id", "total_amount", F.col("arrived_at").alias("ordered_at"))
-    payments = facts.where(F.col("table_name") == "payment_info").select(
+    payments = facts("payment_info", "order_id").select(
         F.col("order_id").alias("paid_order"), F.col("arrived_at").alias("paid_at"))
     in_time = (F.col("order_id") == F.col("paid_order")) & (F.col("paid_at") <= F.col("ordered_at") + F.expr(f"INTERVAL {wait}"))
     return orders.join(payments, in_time, "left").where("paid_at is null").select(
