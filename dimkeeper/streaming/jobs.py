@@ -88,18 +88,15 @@ def paid_order_lines(changes: DataFrame, database: str = "shop") -> DataFrame:
     A line may be paid at any later time, so every message waits in the join's state for good; on a large log keep
     that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
     """
-    env = parse_envelopes(decoded_messages(changes, distinct=False), keep=())
-
-    def field(name: str) -> Column:
-        return F.try_element_at("data", F.lit(name)).alias(name)
-
-    # Filters come after the removal of copies: placed before it, they would each parse the message again.
-    wanted = (F.col("database") == database) & (F.col("type") == "insert") & F.col("data_ok")
-    facts = env.select("seq", "table_name", wanted.alias("wanted"), field("order_id"), field("user_id"), field("sku_id"),
-                       field("split_total_amount")).dropDuplicates(["seq"]).where("wanted")
-    payments = facts.where(F.col("table_name") == "payment_info").select(
-        F.col("seq").alias("payment_seq"), "order_id", "user_id")
-    lines = facts.where(F.col("table_name") == "order_detail").select(
+    def facts(table: str, *fields: str) -> DataFrame:
+        env = parse_envelopes(decoded_messages(changes, distinct=False).where(may_name(table)), keep=())
+        wanted = (F.col("database") == database) & (F.col("table_name") == table) & (F.col("type") == "insert") & F.col("data_ok")
+        # This filter comes after the removal of copies: placed before it, it would parse the message again.
+        return env.select("seq", wanted.alias("wanted"), *[F.try_element_at("data", F.lit(name)).alias(name) for name in fields]
+                          ).dropDuplicates(["seq"]).where("wanted")
+
+    payments = facts("payment_info", "order_id", "user_id").select(F.col("seq").alias("payment_seq"), "order_id", "user_id")
+    lines = facts("order_detail", "order_id", "sku_id", "split_total_amount").select(
         F.col("seq").alias("line_seq"), "order_id", "sku_id",
         strict_decimal(F.col("split_total_amount"), 38, 2).alias("line_amount"))
     return payments.join(lines, "order_id").select(

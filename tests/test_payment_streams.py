@@ -11,7 +11,7 @@ def test_a_table_is_found_however_its_name_is_written(spark, text, found):
     assert spark.createDataFrame([(text,)], "text string").where(jobs.may_name("payment_info")).count() == found
 
 
-@pytest.mark.parametrize("stream", [jobs.unpaid_orders])
+@pytest.mark.parametrize("stream", [jobs.paid_order_lines, jobs.unpaid_orders])
 def test_messages_are_looked_at_before_they_are_parsed(spark, odd, stream):
     changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{odd}/db_changes.parquet")
     plan = stream(changes)._jdf.queryExecution().optimizedPlan().toString()
