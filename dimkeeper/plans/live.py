@@ -96,9 +96,11 @@ def dim_live_replay(spark: SparkSession, folder: str, store_root: str | None = N
         return df.join(order.where(which).drop("is_data"), "seq").withColumn("seq", F.col("position")).drop("position")
 
     store = DimensionStore(spark, store_root or new_work_dir(spark, "live-replay"), database=database)
-    store.run_batch(0, in_live_order(changes, "is_data"), in_live_order(rules, "NOT is_data"),
+    # Both replays read the same messages, so they are parsed once.
+    replay = Replay(spark, folder, database=database)
+    store.run_batch(0, in_live_order(replay.envelopes, "is_data"), in_live_order(rules, "NOT is_data"),
                     preload=read_rule_snapshot(spark, folder), base_cells=read_dim_cells(spark, folder))
     cell = ["sink_table", "row_key", "qualifier"]
     live = store.cells().select(*cell, F.col("value").alias("live_value"))
-    ordered = Replay(spark, folder, database=database).final_cells.select(*cell, F.col("value").alias("ordered_value"))
+    ordered = replay.final_cells.select(*cell, F.col("value").alias("ordered_value"))
     return live.join(ordered, cell, "full").where(~F.col("live_value").eqNullSafe(F.col("ordered_value")))

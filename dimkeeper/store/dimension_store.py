@@ -208,6 +208,7 @@ class DimensionStore:
                   after_cells_written=None) -> BatchResult:
         """Apply one batch of raw change-log rows and raw rule-change rows.
 
+        ``changes`` may also be messages that :func:`parse_envelopes` has read already.
         ``preload`` (the rule table read at start-up) and ``base_cells`` (the
         store before the log, cell per row) are used only when no batch has
         been committed yet; later batches reuse the saved rules and tables.
@@ -252,7 +253,8 @@ class DimensionStore:
         # parsed columns instead of re-running the JSON parse in every filter
         # and projection, and the lineage back to the raw log is cut.
         staged_path = self._part(batch_id, "staged")
-        (parse_envelopes(decoded_messages(changes, distinct=False), keep=())
+        parsed = changes if "is_object" in changes.columns else parse_envelopes(decoded_messages(changes, distinct=False), keep=())
+        (parsed
          .select("seq", "text", "is_object", "data_ok", "database", "table_name", "type", "data")
          .write.mode("overwrite").parquet(staged_path))
         messages = spark.read.parquet(staged_path, *[self._part(i, "staged") for i in again])

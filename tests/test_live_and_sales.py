@@ -6,7 +6,9 @@ import re
 
 import model
 import pytest
-from dimkeeper.plans import live, sales
+from dimkeeper.operators import envelopes
+from dimkeeper.plans import live, replay, sales
+from dimkeeper.store import dimension_store
 
 
 def _ranges(folder):
@@ -58,6 +60,15 @@ def test_live_replay_matches_the_model_in_live_order(spark, sf0001, monkeypatch)
     assert set(map(tuple, got)) == want and len(got) == len(want)
 
 
+def test_live_replay_parses_the_log_once(spark, odd, monkeypatch):
+    parsed, parse = [], envelopes.parse_envelopes
+    for module in (envelopes, dimension_store):
+        monkeypatch.setattr(module, "parse_envelopes", lambda *args, **options: parsed.append(1) or parse(*args, **options))
+    monkeypatch.setattr(replay, "_STAGED", {})
+    live.dim_live_replay(spark, odd)
+    assert len(parsed) == 1
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_sales_match_plain_sums(spark, request, which):
     folder = request.getfixturevalue(which)

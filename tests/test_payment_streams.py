@@ -1,7 +1,6 @@
 """The streams over orders and payments parse only messages that may be of their tables."""
 
 import pytest
-from dimkeeper.sources.changelog import CHANGELOG_SCHEMA
 from dimkeeper.streaming import jobs
 
 
@@ -12,7 +11,8 @@ def test_a_table_is_found_however_its_name_is_written(spark, text, found):
 
 
 @pytest.mark.parametrize("stream", [jobs.paid_order_lines, jobs.unpaid_orders])
-def test_messages_are_looked_at_before_they_are_parsed(spark, odd, stream):
-    changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{odd}/db_changes.parquet")
+def test_messages_are_looked_at_before_they_are_parsed(spark, stream):
+    changes = spark.range(1).selectExpr("id AS seq", "0 AS topic_partition", "id AS topic_offset", "current_timestamp() AS arrived_at",
+                                        "cast(cast(id AS string) AS binary) AS value")
     plan = stream(changes)._jdf.queryExecution().optimizedPlan().toString()
     assert "Contains" in plan and "payment_info" in plan
