@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.typed import utc_date, utc_timestamp
+from dimkeeper.operators.envelopes import parse_envelopes
 from dimkeeper.operators.fold import base_events, cell_events, fold_cells
 from dimkeeper.operators.rules import initial_sinks
 from dimkeeper.plans.dimensions import CELLS, restored_cells
 from dimkeeper.plans.replay import DEFAULT_DATABASE, Replay
 from dimkeeper.session import new_work_dir
 from dimkeeper.sources import changelog, rules as rule_src, store as store_src
+from dimkeeper.sources.changelog import decoded_messages
 from dimkeeper.store import DayCopies, DimensionStore, write_tables
 
 
@@ -53,7 +55,10 @@ def replay_into_store(spark: SparkSession, folder: str, store: DimensionStore, f
             return df
 
         batch_id = start + i
-        store.run_batch(batch_id, window(raw), window(rule_changes), preload=preload, base_cells=base)
+        changes = window(raw)
+        if lo is not None or hi is not None:
+            changes = parse_envelopes(decoded_messages(changes, distinct=False, part=True), keep=())
+        store.run_batch(batch_id, changes, window(rule_changes), preload=preload, base_cells=base)
         ids.append(batch_id)
         if on_batch is not None:
             on_batch(batch_id)

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dimkeeper.operators.common import spread
 from dimkeeper.operators.fold import cell_events, fold_cells, upsert_deltas
 from dimkeeper.operators.ordered import with_neighbour
 from dimkeeper.operators.sketches import heavy_hitters
@@ -113,3 +114,9 @@ def test_heavy_hitters_bounds(spark):
     est = {(r.table_name, r.id): r.est_count for r in cands.collect()}
     assert 3000 - err <= est[("t", "1")] <= 3000
     assert 800 - err <= est[("t", "2")] <= 800
+
+
+def test_a_part_of_a_table_is_dealt_out_evenly(spark):
+    rows = spark.range(0, 8000, numPartitions=8).where("id < 1000")
+    sizes = [r[0] for r in spread(rows, part=True).groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 300
