@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimkeeper.functions.typed import strict_decimal
+from dimkeeper.operators.common import spread
 from dimkeeper.operators.envelopes import admission, parse_envelopes
 from dimkeeper.operators.ordered import with_position
 from dimkeeper.sources.changelog import decoded_messages
@@ -178,7 +179,8 @@ def dim_sync_query(changes: DataFrame, rule_changes: DataFrame, store: Dimension
     both = data.unionByName(rules)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = (in_read_order(batch, batch_id) if as_read else batch).persist()
+        # Numbered rows lie evenly already; others are as uneven as the files they came in.
+        batch = (in_read_order(batch, batch_id) if as_read else spread(batch, part=True)).persist()
         first = store.last_committed(before=batch_id) is None
         store.run_batch(
             batch_id,
