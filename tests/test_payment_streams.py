@@ -11,8 +11,9 @@ def test_a_table_is_found_however_its_name_is_written(spark, text, found):
 
 
 @pytest.mark.parametrize("stream", [jobs.paid_order_lines, jobs.unpaid_orders])
-def test_messages_are_looked_at_before_they_are_parsed(spark, stream):
-    changes = spark.range(1).selectExpr("id AS seq", "0 AS topic_partition", "id AS topic_offset", "current_timestamp() AS arrived_at",
-                                        "cast(cast(id AS string) AS binary) AS value")
-    plan = stream(changes)._jdf.queryExecution().optimizedPlan().toString()
+def test_messages_are_looked_at_before_they_are_parsed(spark, capsys, stream):
+    changes = spark.readStream.format("rate").load().selectExpr(
+        "value AS seq", "0 AS topic_partition", "value AS topic_offset", "timestamp AS arrived_at", "cast(cast(value AS string) AS binary) AS value")
+    stream(changes).explain()
+    plan = capsys.readouterr().out
     assert "Contains" in plan and "payment_info" in plan
