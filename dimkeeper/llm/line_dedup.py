@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .components import keep
 
@@ -24,6 +25,9 @@ MIN_CHARS = 32
 PAIRED = 40
 #: The same for lines that may differ in several words. These are cheaper to compare than to split again and again.
 PAIRED_WORDS = 3000
+#: Lines that share a segment with up to so many others for each edit are compared by pairs of their hashes, each pair once.
+#: In larger groups there are more pairs than segments, and the words go with the segments instead.
+GROUP_PER_EDIT = 6
 #: Slots of the tables that tell which segments or documents matter. A fuller table lets more rows move.
 SLOTS = 1 << 21
 
@@ -54,7 +58,7 @@ def _segments(line: Column, head: Column, tail: Column) -> Column:
                         (head + other, tail, (rest > 0) & (other != half)), (head, tail + other, (rest > 0) & (other != half))])
 
 
-def _first_segments(line: Column) -> Column:
+def _halves(line: Column) -> Column:
     """As above for a whole line, with halves in steps of eight characters, which lines of like length share."""
     half, other = (F.floor((F.length(line) - i) / 16).cast("int") * 8 for i in (0, 1))
     none = F.lit(0)
@@ -66,7 +70,7 @@ def _keys(line: Column, ways: list[tuple[Column, Column, Column]]) -> Column:
         ends = F.xxhash64(head, tail, F.substring(line, F.lit(1), head), F.substring(line, F.length(line) - tail + 1, tail))
         return F.when(used, F.struct(ends.alias("key"), head.alias("head"), tail.alias("tail")))
 
-    return F.explode(F.array(*[key(*way) for way in ways])).alias("segment")
+    return F.array(*[key(*way) for way in ways])
 
 
 def _with_segments(lines: DataFrame, segments: Column) -> DataFrame:
@@ -87,9 +91,9 @@ def later_variants(lines: DataFrame, paired: int = PAIRED) -> DataFrame:
     segments, until few share one or all but one character is equal, so work stays in
     proportion to the lines.
     """
-    segments = _with_segments(lines.select("line"), _first_segments(F.col("line")))
+    segments = _with_segments(lines.select("line"), F.explode(_halves(F.col("line"))).alias("segment"))
     shared = segments.groupBy("key").agg(F.min(F.xxhash64("line")).alias("a"), F.max(F.xxhash64("line")).alias("b")).where("a <> b")
-    rows = _only(_with_segments(lines, _first_segments(F.col("line"))), "key", keep(shared.select("key")))
+    rows = _only(_with_segments(lines, F.explode(_halves(F.col("line"))).alias("segment")), "key", keep(shared.select("key")))
     found = []
     while True:
         rows = keep(rows.groupBy("key", "head", "tail", "line").agg(F.min(F.struct(*_PLACE)).alias("place")))
@@ -105,7 +109,7 @@ def later_variants(lines: DataFrame, paired: int = PAIRED) -> DataFrame:
         close = many.where(F.length("line") - F.col("head") - F.col("tail") <= 1)
         first = close.groupBy("key").agg(F.min("place").alias("first"))
         found.append(close.join(first, "key").where(F.col("place") > F.col("first")).select("line"))
-        rows = _with_segments(many.select("line", "head", "tail", "place.*"), _segments(F.col("line"), F.col("head"), F.col("tail")))
+        rows = _with_segments(many.select("line", "head", "tail", "place.*"), F.explode(_segments(F.col("line"), F.col("head"), F.col("tail"))).alias("segment"))
     return reduce(DataFrame.unionByName, found).distinct()
 
 
@@ -123,23 +127,23 @@ def _with_parts(rows: DataFrame, size: Column, edits: Column, longer: Column, mo
     """``rows`` once for each segment of ``rest``, one more than the edits, with the key that lines share if one is equal.
 
     A line is compared with those of its own ``size``, if ``edits`` are allowed there, and with ``longer`` ones by a word, if
-    ``more`` edits are. For these it has each segment in its place or one word before.
+    ``more`` edits are. For these it has each segment in its place or one word before. ``rest`` has a character for each
+    word, or is an array of the words.
     """
     kept = [c for c in rows.columns if c not in ("key", "size", "edits", "full")]
-    own = F.when(edits > 0, edits + 1).otherwise(0)
-    out = rows.select(*kept, "key", size.alias("_size"), longer.alias("_longer"), own.alias("_own"), more.alias("_more"))
-    # Segments are numbered on: those among lines of the same size, then those in their places, then those a word before.
-    out = out.where("_own + _more > 0").withColumn("_n", F.explode(F.sequence(F.lit(0), F.col("_own") + 2 * F.col("_more") - 1)))
-    full, n = F.col("_n") < F.col("_own"), F.col("_n") - F.col("_own")
-    before = ~full & (n >= F.col("_more"))
-    out = out.select(*kept, "key", full.alias("full"), before.cast("int").alias("_shift"),
-                     F.when(full, F.col("_n")).when(before, n - F.col("_more") + 1).otherwise(n).alias("_i"),
-                     F.when(full, F.col("_own") - 1).otherwise(F.col("_more")).alias("edits"),
-                     F.when(full, F.col("_size")).otherwise(F.col("_longer")).alias("size"))
-    start, end = (F.floor(i * F.col("size") / (F.col("edits") + 1)).cast("int") for i in (F.col("_i"), F.col("_i") + 1))
+
+    def numbered(size: Column, edits: Column, first: int, last: Column, shift: int, full: bool) -> Column:
+        values = {"size": size, "edits": edits, "_first": F.lit(first), "_last": last, "_shift": F.lit(shift), "full": F.lit(full)}
+        return F.when(edits > 0, F.struct(*[c.alias(name) for name, c in values.items()]))
+
+    # Those among lines of the same size, those in their places among longer lines, and those a word before.
+    ways = F.array(numbered(size, edits, 0, edits, 0, True), numbered(longer, more, 0, more - 1, 0, False), numbered(longer, more, 1, more, 1, False))
+    out = rows.select(*kept, "key", F.explode(ways).alias("_way")).where("_way is not null").select(*kept, "key", "_way.*")
+    out = out.select(*kept, "key", "size", "edits", "full", "_shift", F.explode(F.sequence("_first", "_last")).alias("_i"))
+    start, end = (F.expr(f"int(bigint({i}) * size div (edits + 1))") for i in ("_i", "_i + 1"))
     out = out.withColumns({"start": start - F.col("_shift"), "words": end - start})
-    part = F.substring("rest", F.col("start") + 1, F.col("words"))
-    return out.withColumn("key", F.xxhash64("key", "size", "_i", part)).drop("_i", "_shift")
+    cut = F.slice if isinstance(rows.schema["rest"].dataType, T.ArrayType) else F.substring
+    return out.withColumn("key", F.xxhash64("key", "size", "_i", cut("rest", F.col("start") + 1, F.col("words")))).drop("_i", "_shift")
 
 
 def _without_part(rows: DataFrame) -> DataFrame:
@@ -148,23 +152,24 @@ def _without_part(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"size": F.col("size") - F.col("words"), "rest": rest}).drop("start", "words")
 
 
-def _with_codes(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``rest``, a character for each word, and ``key``, a hash of the numbers; each is computed once."""
+def _sharing(lines: DataFrame) -> DataFrame:
+    """Distinct lines once for each segment that another line shares and with the same numbers, without their words."""
     numbers = F.xxhash64(F.regexp_replace("line", "[^0-9]+", " "))
-    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    once = F.inline(F.array(F.struct(_coded(F.col("line")).alias("rest"), numbers.alias("key"))))
-    return lines.where(n_words >= WORDS_PER_EDIT - 1).select(*[c for c in lines.columns if c != "line"], once)
-
-
-def _sharing(coded: DataFrame) -> DataFrame:
-    """Distinct lines once for each segment that another line shares, without their words."""
-    n = F.length("rest")
-    segments = _with_parts(coded, n, _edits(n), n + 1, _edits(n + 1)).drop("rest")
+    words = lines.select("form", "form2", "place", F.split("line", " ").alias("rest"), numbers.alias("key"))
+    n = F.size("rest")
+    segments = _with_parts(words, n, _edits(n), n + 1, _edits(n + 1)).drop("rest")
     shared = keep(segments.groupBy("key").agg(F.min("form").alias("a"), F.max("form").alias("b")).where("a <> b").select("key"))
     rows = _only(segments, "key", shared).join(shared, "key", "left_semi")
     return rows.groupBy("key", "form", "form2", "start", "words", "size", "edits", "full").agg(F.min("place").alias("place"))
 
 
+def _near(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """``form`` and ``form2`` of the lines that are within ``edits`` of the ``other`` one. Each pair is compared once."""
+    earlier = codes.select(F.col("form").alias("other"), F.col("code").alias("earlier"))
+    pairs = pairs.select("form", "form2", "other", "edits").distinct().join(codes, "form").join(earlier, "other")
+    return pairs.where("levenshtein(code, earlier, edits) >= 0").select("form", "form2").distinct()
+
+
 def _unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
     """``rows`` whose key has an ``open`` line that is not among the ``settled`` ones, up to the last such line."""
     rows = rows.join(settled.withColumn("_settled", F.lit(True)), ["form", "form2"], "left")
@@ -182,20 +187,22 @@ def later_rewordings(lines: DataFrame, paired: int = PAIRED_WORDS) -> DataFrame:
     only as the earlier line of others, so that thousands of variants of one line do not multiply.
     """
     lines = lines.select(F.xxhash64("line").alias("form"), F.hash("line").alias("form2"), F.struct(*_PLACE).alias("place"), "line")
-    coded = keep(_with_codes(lines))
-    rows = keep(_sharing(coded))
-    # Two lines mostly share many segments, so they are compared once, before their words go with every segment.
+    rows = keep(_sharing(lines))
+    codes = keep(_only(lines, "form", rows.select("form")).dropDuplicates(["form"]).select("form", _coded(F.col("line")).alias("code")))
+    # Most lines are near the first one that shares a segment. Words stay out of the rows until few are left.
     line = F.struct("place", "form")
-    firsts = rows.groupBy("key").agg(F.min(F.when(F.col("full"), line)).alias("first"), F.min(F.when(~F.col("full"), line)).alias("short"))
-    others = F.explode(F.array("first", F.when(F.col("full"), F.col("short")))).alias("other")
-    tries = rows.join(firsts.where("first is not null"), "key").select("key", "form", "form2", "edits", "place", others)
-    tries = keep(tries.where("place > other.place and form <> other.form").select("key", "form", "form2", "edits", F.col("other.form").alias("other")))
-    pairs = tries.select("form", "form2", "other", "edits").distinct()
-    codes = keep(_only(coded.select("form", F.col("rest").alias("code")), "form", rows.select("form")).dropDuplicates(["form"]))
-    near = (pairs.join(codes, "form").join(codes.select(F.col("form").alias("other"), F.col("code").alias("earlier")), "other")
-            .where("levenshtein(code, earlier, edits) >= 0"))
-    settled = keep(near.select("form", "form2").distinct())
-    left = tries.join(settled, ["form", "form2"], "left_anti").select("key").distinct()
+    firsts = rows.groupBy("key").agg(F.min(F.when(F.col("full"), line)).alias("first"), F.min(F.when(~F.col("full"), line)).alias("short"),
+                                     F.count("*").alias("n")).where("first is not null and n > 1")
+    tried = F.array(*[F.when(which & (F.col("place") > F.col(c).place), F.col(c).form) for c, which in (("first", F.lit(True)), ("short", F.col("full")))])
+    tries = rows.join(firsts, "key").select("key", "form", "form2", "place", "full", "edits", "n", F.array_compact(tried).alias("tried"))
+    tries = keep(tries.where(F.size("tried") > 0))
+    settled = keep(_near(tries.select("form", "form2", "edits", F.explode("tried").alias("other")), codes))
+    left = keep(tries.where("n > 2").join(settled, ["form", "form2"], "left_anti"))
+    large = F.col("n") > GROUP_PER_EDIT * F.col("edits")
+    others = rows.select("key", F.col("form").alias("other"), F.col("place").alias("other_place"), F.col("full").alias("other_full"))
+    pairs = left.where(~large).join(others, "key").where("other_place < place and (full or other_full) and not array_contains(tried, other)")
+    settled = keep(settled.unionByName(_near(pairs, codes)))
+    left = left.where(large).select("key").distinct()
     rows = _unsettled(rows.join(left, "key", "left_semi").withColumn("open", F.lit(True)), settled).join(codes, "form")
     rows = _without_part(rows.withColumn("rest", F.col("code"))).drop("full")
     while True:
@@ -223,6 +230,23 @@ def later_rewordings(lines: DataFrame, paired: int = PAIRED_WORDS) -> DataFrame:
         rows = _without_part(_with_parts(many, size, own, size, more)).drop("full")
 
 
+def _segment_keys(lines: DataFrame) -> DataFrame:
+    """``form`` and ``key`` for every segment of words that ``later_rewordings`` looks up, straight from the words."""
+    words = lines.select("form", F.split("line", " ").alias("rest"), F.lit(0).alias("key"))
+    n = F.size("rest")
+    return _with_parts(words, n, _edits(n), n + 1, _edits(n + 1)).select("form", "key")
+
+
+def _candidates(marked: DataFrame, lines: DataFrame, other_words: bool) -> DataFrame:
+    """``form`` of all lines that share a half, or a segment of words, with another line. Only these are compared."""
+    keys = marked.select("form", F.explode("halves").alias("key")).where("key is not null")
+    if other_words:
+        keys = keys.unionByName(_segment_keys(lines))
+    # Among the lines of a key in order, each stands next to another one somewhere, if there is any.
+    keys = keys.select("form", F.lag("form").over(Window.partitionBy("key").orderBy("form")).alias("last")).where("last <> form")
+    return keep(keys.select(F.explode(F.array("form", "last")).alias("form")).distinct())
+
+
 def drop_repeated_lines(documents: DataFrame, other_words: bool = True) -> DataFrame:
     """``documents`` without repeated lines, with ``n_lines_dropped`` for each.
 
@@ -235,26 +259,29 @@ def drop_repeated_lines(documents: DataFrame, other_words: bool = True) -> DataF
     row = F.struct(*[c for c in documents.columns if c != "n_lines_dropped"]).alias("row")
     texts = documents.select(row, "doc_id", "text", F.hash("text").alias("text_hash"))
     lines = _lines(texts)
-    form = [F.xxhash64("line").alias("form"), F.hash("line").alias("form2")]
-    places = lines.select(*form, F.struct(*_PLACE).alias("place"))
-    long_lines = lines.where(F.length("line") >= MIN_CHARS)
-    variants = later_variants(long_lines).select(*form)
+    halves = F.when(F.length("line") >= MIN_CHARS, _halves(F.col("line")).getField("key")).alias("halves")
+    places = keep(lines.select(F.xxhash64("line").alias("form"), F.hash("line").alias("form2"), F.struct(*_PLACE).alias("place"), halves))
+    long_lines = lines.where(F.length("line") >= MIN_CHARS).withColumn("form", F.xxhash64("line"))
+    candidates = _candidates(places, long_lines, other_words)
+    near = _only(long_lines, "form", candidates).join(candidates, "form", "left_semi")
+    near = keep(near.groupBy("form", "line").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*", "line"))
+    variants = later_variants(near).select(F.xxhash64("line").alias("form"), F.hash("line").alias("form2"))
     if other_words:
-        variants = variants.unionByName(later_rewordings(long_lines))
+        variants = variants.unionByName(later_rewordings(near))
     variants = variants.withColumn("first", F.lit(None).cast(places.schema["place"].dataType))
     copies = places.groupBy("form", "form2").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     gone = copies.unionByName(variants).groupBy("form", "form2").agg(
         F.min("first").alias("first"), F.max(F.col("first").isNull()).alias("always"))
     dropped = places.join(gone, ["form", "form2"]).where(F.col("always") | (F.col("place") != F.col("first")))
     dropped = keep(dropped.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.line_no").alias("_dropped")))
-    marked = texts.withColumn("_slot", F.pmod("text_hash", F.lit(SLOTS)))
+    slotted = texts.withColumn("_slot", F.pmod("text_hash", F.lit(SLOTS)))
     slots = F.broadcast(dropped.select(F.pmod("text_hash", F.lit(SLOTS)).alias("_slot")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    touched = marked.join(slots, "_slot", "left_semi").join(dropped.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), same, "left")
+    touched = slotted.join(slots, "_slot", "left_semi").join(dropped.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), same, "left")
     numbered = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
     left = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(numbered, "\n"))
     touched = touched.select(F.col("row").withField("text", left).alias("row"), F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_lines_dropped"))
-    others = marked.join(slots, "_slot", "left_anti").select("row", F.lit(0).alias("n_lines_dropped"))
+    others = slotted.join(slots, "_slot", "left_anti").select("row", F.lit(0).alias("n_lines_dropped"))
     return touched.unionByName(others).select("row.*", "n_lines_dropped")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -274,6 +275,25 @@ def test_many_variants_of_one_line_do_not_multiply(spark):
     assert line_dedup.later_rewordings(df, 50).count() == len(set(lines) - {" ".join(base)})
 
 
+def test_words_of_long_lines_are_not_copied_for_each_shared_segment(spark):
+    # Made-up words: 12 lines of 1,600 words share many segments, but any two of them differ in more words than allowed.
+    rng = random.Random(8)
+    base = [f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(1600)]
+    lines = []
+    for n in range(12):
+        changed = set(rng.sample(range(len(base)), 60))
+        lines.append(" ".join(f"x{chr(97 + n)}" if i in changed else word for i, word in enumerate(base)))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def size():
+        return sum(file.stat().st_size for file in folder.rglob("part-*"))
+
+    before = size()
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate(lines))
+    assert size() - before < 10 * sum(map(len, lines))
+
+
 def test_short_lines_of_several_words_go_as_exact_copies(spark):
     texts = ["All rights reserved.\nYes.\n}\n\nOne", "All rights reserved. \nYes.\n}\n\nAll rights reserved!", "Two\nAll rights reserved."]
     out = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
